@@ -12,6 +12,7 @@ from pegboard.functions.columns import (
     clean_material_code,
     clean_order_id,
     first_non_null,
+    fround,
     hash_id,
     is_packaging,
     owner_key,
@@ -29,6 +30,7 @@ __all__ = [
     "clean_material_code",
     "clean_order_id",
     "first_non_null",
+    "fround",
     "hash_id",
     "is_packaging",
     "owner_key",

@@ -90,6 +90,16 @@ def ceil_to(x, step) -> Column:
     return (F.ceil(_col(x) / _col(step)) * _col(step)).cast("double")
 
 
+def fround(x, digits: int) -> Column:
+    """Round a double to ``digits`` decimals, half away from zero, by scaling.
+
+    ``round(x * 10**digits) / 10**digits``, the way SQL engines round
+    doubles, so 0.5195 * 100 shows as 52.0 rather than 51.9.
+    """
+    scale = float(10 ** digits)
+    return F.round(_col(x) * F.lit(scale), 0) / F.lit(scale)
+
+
 def first_non_null(*cols) -> Column:
     return F.coalesce(*[_col(c) for c in cols])
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegboard.plans import balance, demand
+from pegboard.plans import audits, balance, demand, masters, orders
 from pegboard.sources.tables import Tables
 
 
@@ -71,3 +71,141 @@ def ledger_append(spark: SparkSession, base: str) -> DataFrame:
     """Ledger rows of one run: every demand row with gross, allocated and net."""
     run = balance.BalanceRun(_t(spark, base))
     return run.ledger().select(*balance.LEDGER_COLUMNS)
+
+
+# --- order views ------------------------------------------------------------
+
+def ghost_by_vpo(spark: SparkSession, base: str) -> DataFrame:
+    """Quantity already finished on closed orders of each customer order."""
+    return orders.ghost_by_vpo(_t(spark, base))
+
+
+def open_order_portal(spark: SparkSession, base: str) -> DataFrame:
+    """Open production orders for the planners' portal."""
+    return orders.open_order_portal(_t(spark, base))
+
+
+def order_latest_version(spark: SparkSession, base: str) -> DataFrame:
+    """Latest version per production order with version counts."""
+    return orders.order_latest_version(_t(spark, base))
+
+
+def expire_superseded_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Active parent orders superseded by a re-issued child in the same customer order."""
+    return orders.superseded_parents(_t(spark, base))
+
+
+def system_state_by_vpo(spark: SparkSession, base: str) -> DataFrame:
+    """System view per customer order key."""
+    return orders.system_state_by_vpo(_t(spark, base))
+
+
+# --- master data ------------------------------------------------------------
+
+def family_template(spark: SparkSession, base: str) -> DataFrame:
+    """Default attributes per material family."""
+    return masters.family_template(_t(spark, base))
+
+
+def owner_name_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Owner names grouped across case, spacing and diacritics."""
+    return masters.owner_name_groups(_t(spark, base))
+
+
+def supplier_master_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier ids grouped by normalised name."""
+    return masters.supplier_master_merge(_t(spark, base))
+
+
+def min_price_per_material(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest positive quoted unit price per material."""
+    return masters.min_price_per_material(_t(spark, base))
+
+
+def supplier_capacity_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Latest quote per (supplier, material) of known suppliers."""
+    return masters.supplier_capacity(_t(spark, base))
+
+
+def supplier_options(spark: SparkSession, base: str) -> DataFrame:
+    """Best supplier per material and the ordered option list."""
+    t = _t(spark, base)
+    return masters.supplier_options(masters.supplier_capacity(t)).select(
+        *masters.SUPPLIER_OPTIONS_COLUMNS
+    )
+
+
+# --- audits -----------------------------------------------------------------
+
+def tolerance_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Active BOM lines per tolerance value."""
+    return audits.tolerance_distribution(_t(spark, base))
+
+
+def tolerance_spread(spark: SparkSession, base: str) -> DataFrame:
+    """Materials carrying several distinct tolerances."""
+    return audits.tolerance_spread(_t(spark, base))
+
+
+def tolerance_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Demand totals under own versus fixed 10 % tolerance, per method."""
+    return audits.tolerance_impact(demand.demand_lines(_t(spark, base)))
+
+
+def multi_order_materials(spark: SparkSession, base: str) -> DataFrame:
+    """Materials needed by several production orders."""
+    return audits.multi_order_materials(demand.demand_lines(_t(spark, base)))
+
+
+def mode_group_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Active BOM lines by fulfillment mode and material group."""
+    return audits.mode_group_distribution(_t(spark, base))
+
+
+def duplicate_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Duplicate keys per core table."""
+    return audits.duplicate_audit(_t(spark, base))
+
+
+def demand_issuance_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Demand pairs versus issuance pairs."""
+    t = _t(spark, base)
+    return audits.demand_issuance_coverage(demand.demand_lines(t), demand.issued_state(t))
+
+
+def issuance_vs_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Per material, issued customer orders versus demanded ones."""
+    t = _t(spark, base)
+    return audits.issuance_vs_demand(demand.demand_lines(t), demand.issued_state(t))
+
+
+def issuance_join_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs whose several issued rows multiply demand rows."""
+    t = _t(spark, base)
+    return audits.issuance_join_fanout(t, demand.issued_state(t))
+
+
+def supply_per_material(spark: SparkSession, base: str) -> DataFrame:
+    """Stock, on-order supply and public demand per material."""
+    t = _t(spark, base)
+    return audits.supply_per_material(demand.demand_lines(t), balance.supply_stack(t))
+
+
+def top_shortage_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Top three materials by summed public shortage above ten."""
+    return audits.top_shortage_candidates(balance.BalanceRun(_t(spark, base)).public)
+
+
+def rounding_waste(spark: SparkSession, base: str) -> DataFrame:
+    """Rounding waste of per-order versus aggregated ordering."""
+    return audits.rounding_waste(balance.BalanceRun(_t(spark, base)).shortages)
+
+
+def snapshot_timing(spark: SparkSession, base: str) -> DataFrame:
+    """Demand snapshot age against the newest order update."""
+    return audits.snapshot_timing(_t(spark, base))
+
+
+def sample_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Progress reports of sample orders."""
+    return audits.sample_orders(_t(spark, base))

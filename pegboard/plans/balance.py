@@ -17,6 +17,7 @@ from pegboard.functions import (
     bq_least,
     clean_material_code,
     first_non_null,
+    fround,
     hash_id,
     is_packaging,
     utc_date,
@@ -267,7 +268,7 @@ def private_shortage(t: Tables, demand: DataFrame) -> DataFrame:
     out = d.join(private_supply(t), ["__vpo_key", "__bom_key"], "left").select(
         "demand_id", "vpo", "bom_update", "requested_delivery_date",
         "existing_supply_qty",
-        F.round(
+        fround(
             F.col("gross_demand_qty") - F.coalesce(F.col("existing_supply_qty"), F.lit(0.0)), 4
         ).alias("net_shortage_qty"),
         "main_group", "completion_gross", "issuance_gross",
@@ -320,8 +321,8 @@ def shortage_draft(public: DataFrame, private: DataFrame) -> DataFrame:
     priv = private.select(
         "demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty",
         "main_group",
-        F.round(F.col("completion_gross") - a, 4).alias("completion_gross_net"),
-        F.round(F.col("issuance_gross") - a, 4).alias("issuance_gross_net"),
+        fround(F.col("completion_gross") - a, 4).alias("completion_gross_net"),
+        fround(F.col("issuance_gross") - a, 4).alias("issuance_gross_net"),
     ).withColumn("fulfillment_mode", F.lit("PRIVATE"))
     both = pub.unionByName(priv)
     return both.select(
@@ -403,11 +404,29 @@ class BalanceRun:
         self.public = public_shortage(self.demand, self.pegs)
         self.private = private_shortage(t, self.demand)
         self.draft = shortage_draft(self.public, self.private)
+        self.shortages = shortage_rows(self.public, self.private)
 
     def ledger(self) -> DataFrame:
         return ledger_rows(self.demand, self.draft, self.run_date, self.run_source)
 
 
+SHORTAGE_ROWS_SQL = """
+SELECT demand_id, vpo, bom_update, requested_delivery_date, net_shortage_qty, 'PUBLIC' AS fulfillment_mode
+FROM public_shortage
+UNION ALL
+SELECT demand_id, vpo, bom_update, requested_delivery_date, net_shortage_qty, 'PRIVATE'
+FROM private_shortage
+"""
+
+
+def shortage_rows(public: DataFrame, private: DataFrame) -> DataFrame:
+    """Public and private shortage rows together, tagged with their mode."""
+    cols = ["demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty"]
+    return public.select(*cols, F.lit("PUBLIC").alias("fulfillment_mode")).unionByName(
+        private.select(*cols, F.lit("PRIVATE").alias("fulfillment_mode"))
+    )
+
+
 BALANCE_STEPS = DEMAND_STEPS + (
     ("stock_reset", STOCK_RESET_SQL),
     ("supply_stack", SUPPLY_STACK_SQL),
@@ -415,6 +434,7 @@ BALANCE_STEPS = DEMAND_STEPS + (
     ("public_shortage", PUBLIC_SHORTAGE_SQL),
     ("private_shortage", PRIVATE_SHORTAGE_SQL),
     ("shortage_draft", SHORTAGE_DRAFT_SQL),
+    ("shortage_rows", SHORTAGE_ROWS_SQL),
 )
 
 # Complete reference statements of the balancing jobs.

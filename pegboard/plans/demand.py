@@ -147,7 +147,8 @@ SELECT demand_id, production_order_id, bom_update, vpo, fulfillment_mode, main_g
        requested_delivery_date, completion_gross, issuance_gross,
        CASE WHEN use_issuance THEN issuance_gross ELSE completion_gross END AS gross_demand_qty,
        has_issuance_data,
-       CASE WHEN use_issuance THEN 'ISSUANCE' ELSE 'COMPLETION' END AS calc_method_used
+       CASE WHEN use_issuance THEN 'ISSUANCE' ELSE 'COMPLETION' END AS calc_method_used,
+       bom_consumption, bom_tolerance, finished_goods_order_qty, completion_qty, issued_qty
 FROM (
   SELECT l.bom_order_list_final_id AS demand_id, p.production_order_id, l.bom_update,
          p.vpo, l.fulfillment_mode, m.main_group,
@@ -159,7 +160,9 @@ FROM (
               ELSE greatest(0, p.finished_goods_order_qty * l.bom_consumption * (1 + l.bom_tolerance)
                                - coalesce(i.cumulative_issuance_qty, 0)) END AS issuance_gross,
          coalesce(m.main_group IN ('Chì') AND i.cumulative_issuance_qty IS NOT NULL, false) AS use_issuance,
-         i.issuance_id IS NOT NULL AS has_issuance_data
+         i.issuance_id IS NOT NULL AS has_issuance_data,
+         l.bom_consumption, l.bom_tolerance, p.finished_goods_order_qty, p.completion_qty,
+         i.cumulative_issuance_qty AS issued_qty
   FROM prod_orders p
   JOIN order_boms l ON p.production_order_id = l.production_order_id
   LEFT JOIN materials m ON l.bom_update = m.bom_update
@@ -174,4 +177,6 @@ FROM (
 DEMAND_STEPS = (("issued_state", ISSUED_STATE_SQL), ("demand_lines", DEMAND_LINES_SQL))
 
 ISSUANCE_REPLACE_QUERY_SQL = chain(*DEMAND_STEPS, final="SELECT * FROM issued_state")
-DEMAND_LINES_QUERY_SQL = chain(*DEMAND_STEPS, final="SELECT * FROM demand_lines")
+DEMAND_LINES_QUERY_SQL = chain(
+    *DEMAND_STEPS, final=f"SELECT {', '.join(DEMAND_LINES_COLUMNS)} FROM demand_lines"
+)
