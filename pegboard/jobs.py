@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegboard.plans import audits, balance, demand, masters, orders
+from pegboard.plans import audits, balance, demand, masters, orders, procure
 from pegboard.sources.tables import Tables
 
 
@@ -209,3 +209,52 @@ def snapshot_timing(spark: SparkSession, base: str) -> DataFrame:
 def sample_orders(spark: SparkSession, base: str) -> DataFrame:
     """Progress reports of sample orders."""
     return audits.sample_orders(_t(spark, base))
+
+
+# --- procurement ------------------------------------------------------------
+
+def bom_shortage_truth(spark: SparkSession, base: str) -> DataFrame:
+    """Ground-truth shortage per material."""
+    return procure.SourcingRun(_t(spark, base)).truth
+
+
+def aggregated_sourcing_feed(spark: SparkSession, base: str) -> DataFrame:
+    """One sourcing row per material with payload and mismatch status."""
+    return procure.SourcingRun(_t(spark, base)).feed
+
+
+def sourcing_order_qty(spark: SparkSession, base: str) -> DataFrame:
+    """Order quantity per material with pack-size ceiling and lateness."""
+    return procure.SourcingRun(_t(spark, base)).order_qty.select(*procure.SOURCING_ORDER_QTY_COLUMNS)
+
+
+def lrm_explode(spark: SparkSession, base: str) -> DataFrame:
+    """Largest-remainder split of each material's order quantity."""
+    return procure.SourcingRun(_t(spark, base)).explode().select(*procure.LRM_EXPLODE_COLUMNS)
+
+
+def lrm_conservation(spark: SparkSession, base: str) -> DataFrame:
+    """Check that every material's split keeps its total."""
+    return procure.lrm_conservation(procure.SourcingRun(_t(spark, base)).explode())
+
+
+def aggregation_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces saved by aggregated buying."""
+    s = procure.SourcingRun(_t(spark, base))
+    return procure.aggregation_savings(s.run, s.order_qty)
+
+
+def moq_status(spark: SparkSession, base: str) -> DataFrame:
+    """Order quantity against the best supplier's minimum order quantity."""
+    return procure.moq_status(procure.SourcingRun(_t(spark, base)).order_qty)
+
+
+def payload_integrity(spark: SparkSession, base: str) -> DataFrame:
+    """Consistency of each sourcing row's payload with its order list."""
+    return procure.payload_integrity(procure.SourcingRun(_t(spark, base)).feed)
+
+
+def po_header_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Totals per purchase-order document."""
+    t = _t(spark, base)
+    return procure.po_header_totals(t, masters.min_price_per_material(t))

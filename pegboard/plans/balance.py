@@ -23,7 +23,7 @@ from pegboard.functions import (
     utc_date,
 )
 from pegboard.operators.fifo import overlap_pairs, running_intervals
-from pegboard.plans.demand import DEFAULT_AS_OF, DEMAND_STEPS, demand_lines
+from pegboard.plans.demand import DEFAULT_AS_OF, DEMAND_STEPS, demand_lines, issued_state
 from pegboard.plans.sqltext import chain
 from pegboard.sources.tables import Tables
 
@@ -278,7 +278,8 @@ def private_shortage(t: Tables, demand: DataFrame) -> DataFrame:
 
 PRIVATE_SHORTAGE_SQL = """
 SELECT d.demand_id, d.vpo, d.bom_update, d.requested_delivery_date, s.existing_supply_qty,
-       round(d.gross_demand_qty - coalesce(s.existing_supply_qty, 0), 4) AS net_shortage_qty
+       round(d.gross_demand_qty - coalesce(s.existing_supply_qty, 0), 4) AS net_shortage_qty,
+       d.main_group, d.completion_gross, d.issuance_gross
 FROM demand_lines d
 LEFT JOIN (
   SELECT coalesce(vpo, '') AS vpo_key, coalesce(bom_update, '') AS bom_key,
@@ -397,7 +398,8 @@ class BalanceRun:
         self.as_of = as_of
         self.run_date = run_date or as_of
         self.run_source = run_source
-        self.demand = demand if demand is not None else demand_lines(t, as_of)
+        self.issued = issued_state(t)
+        self.demand = demand if demand is not None else demand_lines(t, as_of, issued=self.issued)
         self.stock = stock_reset(t)
         self.supply = supply_stack(t, self.stock)
         self.pegs = fifo_pegging(self.demand, self.supply)
@@ -443,6 +445,8 @@ STOCK_RESET_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM stock_reset")
 SUPPLY_STACK_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM supply_stack")
 FIFO_PEGGING_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM fifo_pegging")
 PUBLIC_SHORTAGE_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM public_shortage")
-PRIVATE_SHORTAGE_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM private_shortage")
+PRIVATE_SHORTAGE_QUERY_SQL = chain(
+    *BALANCE_STEPS, final=f"SELECT {', '.join(PRIVATE_SHORTAGE_COLUMNS)} FROM private_shortage"
+)
 NIGHTLY_BALANCING_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM shortage_draft")
 LEDGER_APPEND_QUERY_SQL = chain(*BALANCE_STEPS, final=LEDGER_APPEND_SQL)
