@@ -8,6 +8,7 @@ demand is netted against the purchase lines bought for its customer order.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from pegboard.functions import (
 from pegboard.operators.fifo import overlap_pairs, running_intervals
 from pegboard.plans.demand import DEFAULT_AS_OF, DEMAND_STEPS, demand_lines, issued_state
 from pegboard.plans.sqltext import chain
+from pegboard.session import freeze
 from pegboard.sources.tables import Tables
 
 SUPPLY_STATUSES = ("ISSUED", "CONFIRMED", "DELAYED", "IN_TRANSIT", "ARRIVED")
@@ -389,7 +391,12 @@ LEFT JOIN (SELECT demand_id, max(net_shortage_qty) AS net FROM shortage_draft GR
 
 
 class BalanceRun:
-    """All frames of one balancing run, built over one demand snapshot."""
+    """All frames of one balancing run, built lazily over one frozen demand snapshot.
+
+    Demand, stock, supply, pegs and the shortage draft are each frozen once
+    (see ``pegboard.session.freeze``), so every later step of the run reads
+    the same rows and no step re-plans the steps before it.
+    """
 
     def __init__(self, t: Tables, as_of: dt.date = DEFAULT_AS_OF,
                  run_date: dt.date | None = None, run_source: str = "NIGHTLY",
@@ -398,15 +405,46 @@ class BalanceRun:
         self.as_of = as_of
         self.run_date = run_date or as_of
         self.run_source = run_source
-        self.issued = issued_state(t)
-        self.demand = demand if demand is not None else demand_lines(t, as_of, issued=self.issued)
-        self.stock = stock_reset(t)
-        self.supply = supply_stack(t, self.stock)
-        self.pegs = fifo_pegging(self.demand, self.supply)
-        self.public = public_shortage(self.demand, self.pegs)
-        self.private = private_shortage(t, self.demand)
-        self.draft = shortage_draft(self.public, self.private)
-        self.shortages = shortage_rows(self.public, self.private)
+        self._demand = demand
+
+    @cached_property
+    def issued(self) -> DataFrame:
+        return freeze(issued_state(self.t))
+
+    @cached_property
+    def demand(self) -> DataFrame:
+        d = self._demand if self._demand is not None else demand_lines(
+            self.t, self.as_of, issued=self.issued
+        )
+        return freeze(d)
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return freeze(stock_reset(self.t))
+
+    @cached_property
+    def supply(self) -> DataFrame:
+        return supply_stack(self.t, self.stock)
+
+    @cached_property
+    def pegs(self) -> DataFrame:
+        return freeze(fifo_pegging(self.demand, self.supply))
+
+    @cached_property
+    def public(self) -> DataFrame:
+        return public_shortage(self.demand, self.pegs)
+
+    @cached_property
+    def private(self) -> DataFrame:
+        return private_shortage(self.t, self.demand)
+
+    @cached_property
+    def draft(self) -> DataFrame:
+        return freeze(shortage_draft(self.public, self.private))
+
+    @cached_property
+    def shortages(self) -> DataFrame:
+        return shortage_rows(self.public, self.private)
 
     def ledger(self) -> DataFrame:
         return ledger_rows(self.demand, self.draft, self.run_date, self.run_source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -37,15 +38,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def freeze(df, spark: SparkSession | None = None):
-    """Cut the lineage of ``df`` through the shared checkpoint folder.
-
-    Returns ``df`` unchanged when no checkpoint folder is configured: the
-    inputs are immutable files, so a recomputation yields the same rows.
+    """Pin ``df`` so every later step reads the same rows, computed once.
+
+    With a shared checkpoint folder configured (``spark.checkpoint.dir``),
+    the rows are written there and the lineage is cut, so a lost executor
+    never forces a recomputation of the upstream jobs. Without one, the rows
+    are persisted to executor memory and local disk; a lost block is then
+    recomputed from the immutable input files, which yields the same rows.
+    Either way downstream plans start from the frozen rows instead of
+    re-planning the whole upstream lineage.
     """
     spark = spark or df.sparkSession
     d = checkpoint_dir(spark)
-    if not d:
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return df.checkpoint(eager=True)
+    if d:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(d)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
