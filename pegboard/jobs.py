@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegboard.plans import audits, balance, demand, masters, orders, procure
+from pegboard.plans import audits, balance, demand, masters, orders, procure, uploads
 from pegboard.sources.tables import Tables
 
 
@@ -258,3 +258,34 @@ def po_header_totals(spark: SparkSession, base: str) -> DataFrame:
     """Totals per purchase-order document."""
     t = _t(spark, base)
     return procure.po_header_totals(t, masters.min_price_per_material(t))
+
+
+# --- uploads ----------------------------------------------------------------
+
+def line_upload_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Every uploaded BOM line cleaned and marked PASS or FAIL."""
+    return uploads.staging(_t(spark, base))
+
+
+def bom_batch_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Active lines of every order touched by upload batches, after all batches."""
+    t = _t(spark, base)
+    return uploads.batch_gate_lines(uploads.staging(t), t.materials)
+
+
+def material_skeletons(spark: SparkSession, base: str) -> DataFrame:
+    """Placeholder master rows for unknown uploaded codes."""
+    t = _t(spark, base)
+    return uploads.material_skeletons(uploads.staging(t), t.materials)
+
+
+def order_release_state(spark: SparkSession, base: str) -> DataFrame:
+    """Release state of each order touched by uploads."""
+    t = _t(spark, base)
+    st = uploads.staging(t)
+    return uploads.order_release_state(st, uploads.batch_gate_lines(st, t.materials), t.order_boms)
+
+
+def bom_dedup_repair(spark: SparkSession, base: str) -> DataFrame:
+    """KEEP/EXPIRE plan for duplicate active BOM lines."""
+    return uploads.dedup_repair_plan(_t(spark, base).order_boms)

@@ -328,13 +328,13 @@ SELECT bom_update, coalesce(sum(st), 0) AS stock_qty, coalesce(sum(po), 0) AS on
        coalesce(sum(dem), 0) AS demand_qty,
        greatest(0, coalesce(sum(dem), 0) - coalesce(sum(st), 0) - coalesce(sum(po), 0)) AS net_shortage
 FROM (
-  SELECT trim(replace(bom_update, chr(13), '')) AS bom_update,
+  SELECT trim(replace(bom_update, chr(13), ''), ' ') AS bom_update,
          CASE WHEN source_type = 'STOCK' THEN qty_available END AS st,
          CASE WHEN source_type = 'PO' AND qty_available > 0 THEN qty_available END AS po,
          NULL::DOUBLE AS dem
   FROM supply_stack
   UNION ALL
-  SELECT trim(replace(bom_update, chr(13), '')), NULL, NULL,
+  SELECT trim(replace(bom_update, chr(13), ''), ' '), NULL, NULL,
          CASE WHEN fulfillment_mode = 'PUBLIC' THEN gross_demand_qty END
   FROM demand_lines)
 GROUP BY bom_update

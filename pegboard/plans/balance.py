@@ -96,10 +96,10 @@ def stock_reset_checked(t: Tables) -> DataFrame:
 
 
 STOCK_RESET_SQL = """
-SELECT 'STK_' || md5(coalesce(trim(upper(bom_update)), 'MISSING') || '|' ||
-                     coalesce(trim(upper(CAST(snapshot_date AS VARCHAR))), 'MISSING')) AS stock_id,
+SELECT 'STK_' || md5(coalesce(trim(upper(bom_update), ' '), 'MISSING') || '|' ||
+                     coalesce(trim(upper(CAST(snapshot_date AS VARCHAR)), ' '), 'MISSING')) AS stock_id,
        bom_update, inventory_qty, snapshot_date,
-       CASE WHEN lower(trim(main_group)) = 'bao bì' THEN 'PRIVATE' ELSE 'PUBLIC' END AS fulfillment_mode
+       CASE WHEN lower(trim(main_group, ' ')) = 'bao bì' THEN 'PRIVATE' ELSE 'PUBLIC' END AS fulfillment_mode
 FROM (
   SELECT g.bom_update, g.inventory_qty,
          coalesce(g.extracted, CAST(g.last_upload AT TIME ZONE 'UTC' AS DATE)) AS snapshot_date,
@@ -203,14 +203,14 @@ def fifo_pegging(demand: DataFrame, supply: DataFrame) -> DataFrame:
 
 FIFO_PEGGING_SQL = """
 WITH s AS (
-  SELECT trim(replace(bom_update, chr(13), '')) AS material, unified_id AS supply_source_id,
-         sum(qty_available) OVER (PARTITION BY trim(replace(bom_update, chr(13), ''))
+  SELECT trim(replace(bom_update, chr(13), ''), ' ') AS material, unified_id AS supply_source_id,
+         sum(qty_available) OVER (PARTITION BY trim(replace(bom_update, chr(13), ''), ' ')
                                   ORDER BY supply_date ASC NULLS FIRST, unified_id ASC) AS s_end,
          qty_available
   FROM supply_stack WHERE qty_available > 0),
 d AS (
-  SELECT trim(replace(bom_update, chr(13), '')) AS material, demand_id, vpo,
-         sum(gross_demand_qty) OVER (PARTITION BY trim(replace(bom_update, chr(13), ''))
+  SELECT trim(replace(bom_update, chr(13), ''), ' ') AS material, demand_id, vpo,
+         sum(gross_demand_qty) OVER (PARTITION BY trim(replace(bom_update, chr(13), ''), ' ')
                                      ORDER BY requested_delivery_date ASC NULLS FIRST, demand_id ASC) AS d_end,
          gross_demand_qty
   FROM demand_lines WHERE fulfillment_mode = 'PUBLIC' AND gross_demand_qty IS NOT NULL)

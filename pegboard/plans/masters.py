@@ -48,8 +48,8 @@ def owner_name_groups(t: Tables) -> DataFrame:
 OWNER_NAME_GROUPS_SQL = """
 SELECT owner_key, count(*) AS n_materials,
        list_sort(list_distinct(list(pic))) AS variants,
-       count(DISTINCT lower(trim(main_group))) AS main_groups
-FROM (SELECT *, nullif(replace(strip_accents(regexp_replace(lower(trim(pic)), ' +', ' ', 'g')),
+       count(DISTINCT lower(trim(main_group, ' '))) AS main_groups
+FROM (SELECT *, nullif(replace(strip_accents(regexp_replace(lower(trim(pic, ' ')), ' +', ' ', 'g')),
                                'đ', 'd'), '') AS owner_key
       FROM materials)
 WHERE owner_key IS NOT NULL
@@ -68,7 +68,7 @@ def supplier_master_merge(t: Tables) -> DataFrame:
 
 
 SUPPLIER_MASTER_MERGE_SQL = """
-SELECT lower(trim(supplier_name)) AS name_key, min(supplier_id) AS canonical_id,
+SELECT lower(trim(supplier_name, ' ')) AS name_key, min(supplier_id) AS canonical_id,
        count(DISTINCT supplier_id) AS n_ids, list_sort(list_distinct(list(supplier_id))) AS ids
 FROM suppliers GROUP BY 1
 """
@@ -133,8 +133,8 @@ def capacity_rejects(t: Tables) -> DataFrame:
 
 
 SUPPLIER_CAPACITY_SQL = """
-SELECT 'CAP_' || md5(coalesce(trim(upper(supplier_id)), 'MISSING') || '|' ||
-                     coalesce(trim(upper(bom_update)), 'MISSING')) AS capacity_id,
+SELECT 'CAP_' || md5(coalesce(trim(upper(supplier_id), ' '), 'MISSING') || '|' ||
+                     coalesce(trim(upper(bom_update), ' '), 'MISSING')) AS capacity_id,
        supplier_id, bom_update, unit_price, lead_time_days, moq, spq, currency
 FROM (SELECT q.*, row_number() OVER (PARTITION BY q.supplier_id, q.bom_update
                                      ORDER BY q.updated_at DESC, q.quote_id DESC) AS rn

@@ -15,7 +15,10 @@ def chain(*steps: tuple[str, str], final: str) -> str:
         if name not in names:
             names.add(name)
             seen.append((name, body))
+    final = final.strip()
     if not seen:
         return final
     ctes = ",\n".join(f"{n} AS (\n{b.strip()}\n)" for n, b in seen)
-    return f"WITH {ctes}\n{final.strip()}"
+    if final[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{final[4:].lstrip()}"
+    return f"WITH {ctes}\n{final}"
