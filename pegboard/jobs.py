@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegboard.plans import audits, balance, demand, masters, orders, procure, uploads
+from pegboard.plans import audits, balance, demand, masters, orders, procure, status, uploads
 from pegboard.sources.tables import Tables
 
 
@@ -289,3 +289,21 @@ def order_release_state(spark: SparkSession, base: str) -> DataFrame:
 def bom_dedup_repair(spark: SparkSession, base: str) -> DataFrame:
     """KEEP/EXPIRE plan for duplicate active BOM lines."""
     return uploads.dedup_repair_plan(_t(spark, base).order_boms)
+
+
+# --- production status ------------------------------------------------------
+
+def status_log_cascade(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict of every pending progress report."""
+    return status.judged(_t(spark, base)).select(*status.CASCADE_COLUMNS)
+
+
+def status_completion_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Active order rows updated by the passing progress reports."""
+    t = _t(spark, base)
+    return status.completion_updates(status.judged(t), t.prod_orders)
+
+
+def status_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of one status run's outcomes."""
+    return status.run_summary(status.judged(_t(spark, base)))
