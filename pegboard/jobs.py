@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pegboard.plans import audits, balance, demand, masters, orders, procure, status, uploads
+from pegboard.plans import audits, balance, demand, execute, masters, orders, procure, status, uploads
 from pegboard.sources.tables import Tables
 
 
@@ -307,3 +307,51 @@ def status_completion_apply(spark: SparkSession, base: str) -> DataFrame:
 def status_run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Counts of one status run's outcomes."""
     return status.run_summary(status.judged(_t(spark, base)))
+
+
+# --- execution --------------------------------------------------------------
+
+def supplier_feedback_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Latest pending supplier feedback applied to each tracked line."""
+    t = _t(spark, base)
+    return execute.apply_feedback(t.po_lines, execute.latest_pending_feedback(t.supplier_feedback))
+
+
+def overdue_janitor(spark: SparkSession, base: str) -> DataFrame:
+    """Active lines at least seven days past their effective date."""
+    return execute.overdue_janitor(_t(spark, base).po_lines)
+
+
+def orphaned_supply(spark: SparkSession, base: str) -> DataFrame:
+    """Open purchase lines of customer orders with a cancelled production order."""
+    return execute.orphaned_supply(_t(spark, base))
+
+
+def supplier_portal_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Active purchase lines for the supplier portal."""
+    return execute.supplier_portal_feed(_t(spark, base))
+
+
+def issuance_code_resolve(spark: SparkSession, base: str) -> DataFrame:
+    """Warehouse feed codes resolved to material codes."""
+    return execute.issuance_code_resolve(_t(spark, base))
+
+
+def stock_batch_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint of each stock-count batch."""
+    return execute.stock_batch_fingerprint(_t(spark, base))
+
+
+def stock_snapshot_check(spark: SparkSession, base: str) -> DataFrame:
+    """Snapshot-date verdict per stock-count batch."""
+    return execute.stock_snapshot_check(_t(spark, base))
+
+
+def stock_variance_log(spark: SparkSession, base: str) -> DataFrame:
+    """Variance log rows of the staged stock."""
+    return execute.stock_variance_log(balance.stock_reset(_t(spark, base)))
+
+
+def unit_normalize(spark: SparkSession, base: str) -> DataFrame:
+    """Canonical units of the material master and the stock counts."""
+    return execute.unit_normalize(_t(spark, base))
