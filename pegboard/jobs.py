@@ -7,9 +7,15 @@ documented columns; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pegboard.plans import audits, balance, demand, execute, masters, orders, procure, status, uploads
+from pegboard.plans import (
+    audits, balance, demand, execute, masters, monitor, orders, procure, status, uploads,
+)
+from pegboard.session import freeze
 from pegboard.sources.tables import Tables
 
 
@@ -355,3 +361,44 @@ def stock_variance_log(spark: SparkSession, base: str) -> DataFrame:
 def unit_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Canonical units of the material master and the stock counts."""
     return execute.unit_normalize(_t(spark, base))
+
+
+# --- discrepancy monitor ----------------------------------------------------
+
+def external_rows_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised customer-service status sheet rows."""
+    return monitor.external_rows_clean(_t(spark, base).external_status)
+
+
+def discrepancy_classify(spark: SparkSession, base: str) -> DataFrame:
+    """Classified discrepancies between the status sheet and the system."""
+    return monitor.discrepancies(_t(spark, base))
+
+
+def _sheet_time(t: Tables):
+    return t.external_status.agg(F.max("read_at")).first()[0]
+
+
+def alert_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Alert log after two monitor runs four days apart over the same sheet: the
+    first run inserts every discrepancy, the second ages and escalates them."""
+    t = _t(spark, base)
+    now = _sheet_time(t)
+    found = freeze(monitor.discrepancies(t))
+    first = monitor.merge_alerts(monitor.empty_alert_log(spark), found, now)
+    return monitor.merge_alerts(first, found, now + dt.timedelta(days=4))
+
+
+def alert_autoresolve(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts of the sheet's monitor run, auto-resolved one day later against the
+    system after the pending progress reports have been applied."""
+    t = _t(spark, base)
+    now = _sheet_time(t)
+    log = monitor.merge_alerts(monitor.empty_alert_log(spark), monitor.discrepancies(t), now)
+    updates = status.completion_updates(status.judged(t), t.prod_orders)
+    later = t.with_frames(prod_orders=freeze(status.apply_completion(t.prod_orders, updates)))
+    clean = monitor.external_rows_clean(later.external_status)
+    return monitor.autoresolve_alerts(
+        log, monitor.discrepancies(later, clean), clean, monitor.monitor_state(later),
+        now + dt.timedelta(days=1),
+    )
