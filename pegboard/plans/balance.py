@@ -8,6 +8,7 @@ demand is netted against the purchase lines bought for its customer order.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -167,30 +168,39 @@ WHERE is_active AND status IN ('ISSUED', 'CONFIRMED', 'DELAYED', 'IN_TRANSIT', '
 """
 
 
-def fifo_pegging(demand: DataFrame, supply: DataFrame) -> DataFrame:
-    """Quantity each public supply row covers of each public demand row, FIFO per material."""
+def fifo_pegging(demand: DataFrame, supply: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Quantity each public supply row covers of each public demand row, FIFO per material.
+
+    ``by`` names extra key columns present on both sides (e.g. a run date when
+    several runs are balanced in one job); FIFO then runs per (by, material).
+    """
+    by = list(by)
+    key = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by],
+                      clean_material_code("bom_update")) if by else clean_material_code("bom_update")
     d = demand.filter(
         (F.col("fulfillment_mode") == "PUBLIC") & F.col("gross_demand_qty").isNotNull()
     ).select(
+        key.alias("__key"), *by,
         clean_material_code("bom_update").alias("material"),
         "demand_id", "vpo", "requested_delivery_date", "gross_demand_qty",
     )
     s = supply.filter(F.col("qty_available") > 0).select(
-        clean_material_code("bom_update").alias("material"),
+        key.alias("__key"),
         F.col("unified_id").alias("supply_source_id"),
         "supply_date", "qty_available",
     )
-    d = running_intervals(d, "material", "requested_delivery_date", "demand_id",
+    d = running_intervals(d, "__key", "requested_delivery_date", "demand_id",
                           "gross_demand_qty", "d_start", "d_end")
-    s = running_intervals(s, "material", "supply_date", "supply_source_id",
+    s = running_intervals(s, "__key", "supply_date", "supply_source_id",
                           "qty_available", "s_start", "s_end")
-    pairs = overlap_pairs(d, s, "material", "d_start", "d_end", "s_start", "s_end",
+    pairs = overlap_pairs(d, s, "__key", "d_start", "d_end", "s_start", "s_end",
                           "gross_demand_qty", "qty_available")
     allocated = bq_greatest(
         F.lit(0.0),
         bq_least(F.col("s_end"), F.col("d_end")) - bq_greatest(F.col("s_start"), F.col("d_start")),
     )
     return pairs.select(
+        *by,
         "demand_id",
         "supply_source_id",
         F.col("material").alias("bom_update"),
@@ -222,13 +232,14 @@ FROM d JOIN s ON d.material = s.material
 """
 
 
-def public_shortage(demand: DataFrame, pegs: DataFrame) -> DataFrame:
+def public_shortage(demand: DataFrame, pegs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Net shortage of each public demand row after pegging (rows > 0 only)."""
-    alloc = pegs.groupBy("demand_id").agg(F.sum("allocated_qty").alias("__alloc"))
+    by = list(by)
+    alloc = pegs.groupBy(*by, "demand_id").agg(F.sum("allocated_qty").alias("__alloc"))
     d = demand.filter(F.col("fulfillment_mode") == "PUBLIC")
     a = F.coalesce(F.col("__alloc"), F.lit(0.0))
-    out = d.join(alloc, "demand_id", "left").select(
-        "demand_id", "vpo", "bom_update", "main_group", "requested_delivery_date",
+    out = d.join(alloc, [*by, "demand_id"], "left").select(
+        *by, "demand_id", "vpo", "bom_update", "main_group", "requested_delivery_date",
         (F.col("gross_demand_qty") - a).alias("net_shortage_qty"),
         bq_greatest(F.lit(0.0), F.col("completion_gross") - a).alias("shortage_completion"),
         bq_greatest(F.lit(0.0), F.col("issuance_gross") - a).alias("shortage_issuance"),
@@ -262,13 +273,14 @@ def private_supply(t: Tables) -> DataFrame:
     ).agg(F.sum(_po_qty()).alias("existing_supply_qty"))
 
 
-def private_shortage(t: Tables, demand: DataFrame) -> DataFrame:
+def private_shortage(t: Tables, demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Net shortage of order-specific demand against its own purchase supply (> 0 only)."""
+    by = list(by)
     d = demand.filter(F.col("fulfillment_mode") == "PRIVATE").withColumn(
         "__vpo_key", F.coalesce(F.col("vpo"), F.lit(""))
     ).withColumn("__bom_key", F.coalesce(F.col("bom_update"), F.lit("")))
     out = d.join(private_supply(t), ["__vpo_key", "__bom_key"], "left").select(
-        "demand_id", "vpo", "bom_update", "requested_delivery_date",
+        *by, "demand_id", "vpo", "bom_update", "requested_delivery_date",
         "existing_supply_qty",
         fround(
             F.col("gross_demand_qty") - F.coalesce(F.col("existing_supply_qty"), F.lit(0.0)), 4
@@ -312,23 +324,25 @@ def draft_pr_id(demand_id: F.Column, mode: F.Column) -> F.Column:
     )
 
 
-def shortage_draft(public: DataFrame, private: DataFrame) -> DataFrame:
+def shortage_draft(public: DataFrame, private: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Union of public and private shortages as purchase-request drafts."""
+    by = list(by)
     pub = public.select(
-        "demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty",
+        *by, "demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty",
         "main_group",
         F.col("shortage_completion").alias("completion_gross_net"),
         F.col("shortage_issuance").alias("issuance_gross_net"),
     ).withColumn("fulfillment_mode", F.lit("PUBLIC"))
     a = F.coalesce(F.col("existing_supply_qty"), F.lit(0.0))
     priv = private.select(
-        "demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty",
+        *by, "demand_id", "vpo", "bom_update", "requested_delivery_date", "net_shortage_qty",
         "main_group",
         fround(F.col("completion_gross") - a, 4).alias("completion_gross_net"),
         fround(F.col("issuance_gross") - a, 4).alias("issuance_gross_net"),
     ).withColumn("fulfillment_mode", F.lit("PRIVATE"))
     both = pub.unionByName(priv)
     return both.select(
+        *by,
         draft_pr_id(F.col("demand_id"), F.col("fulfillment_mode")).alias("draft_pr_id"),
         "demand_id", "vpo", "bom_update", "fulfillment_mode", "requested_delivery_date",
         "net_shortage_qty", "main_group",
@@ -353,17 +367,20 @@ FROM private_shortage
 """
 
 
-def ledger_rows(demand: DataFrame, draft: DataFrame, run_date: dt.date,
-                run_source: str = "NIGHTLY") -> DataFrame:
+def ledger_rows(demand: DataFrame, draft: DataFrame, run_date: dt.date | None,
+                run_source: str = "NIGHTLY", by: Sequence[str] = ()) -> DataFrame:
     """Every demand row of the run with gross, allocated and net quantities.
 
     Copies of a demand row carry the same shortage, so the shortage looked up
     per demand id is its largest value and never multiplies ledger rows.
+    With ``run_date`` None the rows' own ``run_date`` column is the ledger date.
     """
-    net = draft.groupBy("demand_id").agg(F.max("net_shortage_qty").alias("__net"))
+    by = list(by)
+    net = draft.groupBy(*by, "demand_id").agg(F.max("net_shortage_qty").alias("__net"))
     n = F.coalesce(F.col("__net"), F.lit(0.0))
-    return demand.join(net, "demand_id", "left").select(
-        F.lit(run_date).cast("date").alias("ledger_date"),
+    date = F.lit(run_date).cast("date") if run_date is not None else F.col("run_date")
+    return demand.join(net, [*by, "demand_id"], "left").select(
+        date.alias("ledger_date"),
         F.lit(run_source).alias("run_source"),
         "demand_id", "vpo", "bom_update", "main_group", "fulfillment_mode",
         "calc_method_used", "gross_demand_qty",

@@ -65,22 +65,23 @@ def active_lines(t: Tables) -> DataFrame:
     return t.order_boms.filter(F.col("valid_to_ts").isNull())
 
 
-def demand_lines(t: Tables, as_of: dt.date = DEFAULT_AS_OF,
+def demand_lines(t: Tables, as_of: dt.date | None = DEFAULT_AS_OF,
                  issuance_groups: Sequence[str] = DEFAULT_ISSUANCE_GROUPS,
                  issued: DataFrame | None = None) -> DataFrame:
     """One demand row per active (order, line) pair of an open order.
 
     Repeated rows and every match of the material and issued-state lookups
-    multiply rows, as the lookups are plain left joins.
+    multiply rows, as the lookups are plain left joins. With ``as_of`` None
+    the dead-order gate is left to the caller (see ``gate_dead_orders``).
     """
-    orders = active_orders(t).filter(
-        F.col("data_state").isin(*OPEN_STATES)
-        & (F.coalesce(F.col("completion_percent"), F.lit(0.0)) < 0.99)
-        & (F.col("request_factory_finished_date")
-           >= F.date_sub(F.lit(as_of), DEAD_ORDER_DAYS))
-    ).select(
+    gate = F.col("data_state").isin(*OPEN_STATES) & (
+        F.coalesce(F.col("completion_percent"), F.lit(0.0)) < 0.99
+    )
+    if as_of is not None:
+        gate = gate & (F.col("request_factory_finished_date") >= F.date_sub(F.lit(as_of), DEAD_ORDER_DAYS))
+    orders = active_orders(t).filter(gate).select(
         "production_order_id", "vpo", "finished_goods_order_qty",
-        "completion_qty", "work_in_process_start_date",
+        "completion_qty", "work_in_process_start_date", "request_factory_finished_date",
     )
     lines = active_lines(t).select(
         F.col("bom_order_list_final_id").alias("demand_id"),
@@ -133,9 +134,15 @@ def demand_lines(t: Tables, as_of: dt.date = DEFAULT_AS_OF,
         F.col("finished_goods_order_qty"),
         F.col("completion_qty"),
         F.col("issued_qty"),
+        F.col("request_factory_finished_date"),
     )
 
 
+def gate_dead_orders(demand: DataFrame, as_of: F.Column) -> DataFrame:
+    """Keep demand of orders due no earlier than ``as_of`` minus the dead-order window."""
+    return demand.filter(F.col("request_factory_finished_date") >= F.date_sub(as_of, DEAD_ORDER_DAYS))
+
+
 DEMAND_LINES_COLUMNS = [
     "demand_id", "production_order_id", "bom_update", "vpo", "fulfillment_mode",
     "main_group", "requested_delivery_date", "completion_gross", "issuance_gross",
