@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegboard.plans import (
-    audits, balance, demand, execute, masters, monitor, orders, procure, status, uploads,
+    audits, balance, demand, execute, history, masters, monitor, orders, procure, status, uploads,
 )
 from pegboard.session import freeze
 from pegboard.sources.tables import Tables
@@ -402,3 +402,10 @@ def alert_autoresolve(spark: SparkSession, base: str) -> DataFrame:
         log, monitor.discrepancies(later, clean), clean, monitor.monitor_state(later),
         now + dt.timedelta(days=1),
     )
+
+
+# --- run statistics ---------------------------------------------------------
+
+def daily_run_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics of the nightly run at the default as-of date."""
+    return history.RunHistory(_t(spark, base), [demand.DEFAULT_AS_OF]).stats()

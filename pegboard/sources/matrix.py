@@ -1,0 +1,35 @@
+"""Wide material-by-customer-order grids turned into (material, order, quantity) rows."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row labels that mark totals and captions rather than materials (case-insensitive).
+LABEL_WORDS = ("total", "sum", "qty", "gap", "finished", "order")
+MAX_CODE_LENGTH = 20
+_NUMERIC_HEADER = re.compile(r"^\s*[-+]?\d+(\.\d+)?\s*$")
+
+
+def unpivot_matrix(grid: DataFrame, id_col: str, value_name: str = "qty",
+                   variable_name: str = "vpo") -> DataFrame:
+    """(material, customer order, quantity) rows of a wide grid, quantity > 0 only.
+
+    Columns whose header is a number (dates, serials) are skipped; rows whose
+    first cell is a caption (starts with '#', longer than 20 characters, or
+    mentions total/sum/qty/gap/finished/order) are dropped. The header list
+    is inspected on the driver; the unpivot itself is one Expand on the
+    executors.
+    """
+    vals = [c for c in grid.columns if c != id_col and not _NUMERIC_HEADER.match(c)]
+    code = F.trim(F.col(id_col).cast("string"))
+    label = code.startswith("#") | (F.length(code) > MAX_CODE_LENGTH)
+    for w in LABEL_WORDS:
+        label = label | F.lower(code).contains(w)
+    rows = grid.filter(code.isNotNull() & (code != "") & ~label).select(
+        code.alias(id_col), *[F.col(f"`{c}`").cast("double").alias(c) for c in vals]
+    )
+    long = rows.unpivot([id_col], vals, variable_name, value_name)
+    return long.filter(F.col(value_name) > 0)
