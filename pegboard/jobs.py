@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pegboard.plans import (
     audits, balance, demand, execute, history, masters, monitor, orders, procure, status, uploads,
 )
-from pegboard.session import freeze
+from pegboard.session import freeze, work_folder
+from pegboard.streaming import queues
 from pegboard.sources.tables import Tables
 
 
@@ -409,3 +410,28 @@ def alert_autoresolve(spark: SparkSession, base: str) -> DataFrame:
 def daily_run_stats(spark: SparkSession, base: str) -> DataFrame:
     """Statistics of the nightly run at the default as-of date."""
     return history.RunHistory(_t(spark, base), [demand.DEFAULT_AS_OF]).stats()
+
+
+# --- streams ----------------------------------------------------------------
+
+def status_queue_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Progress-report queue drained as a stream; completion updates of all reports."""
+    t = _t(spark, base)
+    return queues.drain_status_queue(
+        spark, base, "status_logs.parquet", t.prod_orders, work_folder(spark, "status-queue")
+    )
+
+
+def feedback_queue_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Supplier feedback applied micro-batch by micro-batch; tracked state of each line."""
+    t = _t(spark, base)
+    return queues.stream_feedback(
+        spark, base, "supplier_feedback.parquet", t.po_lines, work_folder(spark, "feedback-queue")
+    )
+
+
+def latest_log_per_key(spark: SparkSession, base: str) -> DataFrame:
+    """Latest progress report per order over a stream with three days' lateness."""
+    return queues.latest_report_per_order(
+        spark, base, "status_logs.parquet", work_folder(spark, "latest-log")
+    )

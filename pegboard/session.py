@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
@@ -55,3 +58,16 @@ def freeze(df, spark: SparkSession | None = None):
             spark.sparkContext.setCheckpointDir(d)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for files a job writes for itself (stream checkpoints, states).
+
+    Under the shared checkpoint folder when the session names one, so every
+    executor and a restarted driver see it; otherwise (local runs and tests)
+    a new temporary folder.
+    """
+    root = checkpoint_dir(spark)
+    if root:
+        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return tempfile.mkdtemp(prefix=f"{name}-")
