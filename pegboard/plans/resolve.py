@@ -3,10 +3,10 @@
 A planner answers an alert in one of two ways: accept the customer-service
 view (take the sheet's ordered quantity and confirmed finish date) or
 override with an own quantity and/or date. ``build_resolutions`` turns those
-decisions into staged resolution requests; ``apply_resolutions`` validates a
-batch of staged requests and applies the valid ones to the order table (by
-exact order id, never spread over the orders of a customer order) and to the
-alert log.
+decisions into staged resolution requests; ``validate_resolutions`` checks a
+batch of staged requests, ``apply_to_orders`` applies the valid ones to the
+order table (by exact order id, never spread over the orders of a customer
+order) and ``close_alerts`` marks their alerts resolved.
 
 Customer orders split into several production orders are ambiguous for a
 quantity: accepting the sheet's total or overriding a quantity is blocked
