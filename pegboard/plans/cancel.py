@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pegboard.functions import fround
 from pegboard.operators.dedup import keep_first
 from pegboard.plans.demand import CLOSED_STATES
+from pegboard.session import freeze
 
 # Reasons a cancellation may give.
 CANCEL_REASONS = (
@@ -104,7 +105,9 @@ def judge_cancellations(requests: DataFrame, prod_orders: DataFrame, po_lines: D
         .when(qty.isNull() | (qty < 0) | (qty > F.col("__qty") * F.lit(MAX_FINAL_SHARE)), F.lit("INVALID_QTY"))
         .otherwise(F.lit("CANCELLED"))
     )
-    r = r.withColumn("__base", base).withColumn("__at", F.struct("requested_at", "request_id"))
+    # Both the first successful request per order and the verdicts read these
+    # rows, so they are computed once.
+    r = freeze(r.withColumn("__base", base).withColumn("__at", F.struct("requested_at", "request_id")))
     first_win = (
         r.filter(F.col("__base") == "CANCELLED")
         .groupBy("__key").agg(F.min("__at").alias("__first"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pegboard.functions import fround, is_packaging
 from pegboard.operators.dedup import keep_first
 from pegboard.operators.numbering import number_within
+from pegboard.session import freeze
 
 # Uploaded lines whose latest date lies this many days back or more are refused.
 INJECTION_STALE_DAYS = 7
@@ -86,7 +87,9 @@ def consolidate(requisitions: DataFrame, carts: DataFrame, suppliers: DataFrame,
     ts = F.lit(now).cast("timestamp")
     rule = "MANUAL_OVERRIDE" if override_date is not None else "AUTO_GROUP"
     req = requisitions.select(*[F.col(c).alias(f"r_{c}") for c in requisitions.columns])
-    items = carts.join(req, carts["pr_final_id"] == req["r_pr_final_id"], "left")
+    # Cart checks, lines, links and the closed requisitions all read the cart
+    # items, so they are computed once.
+    items = freeze(carts.join(req, carts["pr_final_id"] == req["r_pr_final_id"], "left"))
     h = F.xxhash64("pr_final_id")
     bad = (
         F.col("r_pr_final_id").isNull()
