@@ -20,6 +20,7 @@ from pegboard.functions import (
     strip_whitespace,
 )
 from pegboard.operators.dedup import keep_first
+from pegboard.operators.numbering import number_within
 from pegboard.plans.sqltext import chain
 from pegboard.sources.tables import Tables
 
@@ -253,23 +254,35 @@ def resurrect_lines(staging: DataFrame, materials: DataFrame, order_boms: DataFr
     )
 
 
+def _repair_order(active: DataFrame) -> list[Column]:
+    others = [c for c in active.columns if c not in (
+        "production_order_id", "bom_update", "valid_from_ts", "updated_at", "bom_order_list_final_id"
+    )]
+    return [
+        F.col("valid_from_ts").desc(), F.col("updated_at").desc(),
+        F.col("bom_order_list_final_id").desc(), *[F.col(c).asc() for c in others],
+    ]
+
+
+def _numbered_active(order_boms: DataFrame) -> DataFrame:
+    """Active lines numbered inside (order, material), newest first.
+
+    Numbered by range-partitioned slices, so a group of copies holding a
+    large share of all lines is still spread over many tasks.
+    """
+    active = order_boms.filter(F.col("valid_to_ts").isNull())
+    return number_within(active, ["production_order_id", "bom_update"], _repair_order(active), name="__rn")
+
+
 def dedup_repair_plan(order_boms: DataFrame) -> DataFrame:
     """KEEP or EXPIRE for every active line; one line kept per (order, material).
 
     Rows are told apart by their whole content, not by their id, which is not
     unique: exact copies of the kept row are expired as well.
     """
-    active = order_boms.filter(F.col("valid_to_ts").isNull())
-    others = [c for c in active.columns if c not in (
-        "production_order_id", "bom_update", "valid_from_ts", "updated_at", "bom_order_list_final_id"
-    )]
-    w = Window.partitionBy("production_order_id", "bom_update").orderBy(
-        F.col("valid_from_ts").desc(), F.col("updated_at").desc(),
-        F.col("bom_order_list_final_id").desc(), *[F.col(c).asc() for c in others],
-    )
-    return active.select(
+    return _numbered_active(order_boms).select(
         "bom_order_list_final_id", "production_order_id", "bom_update", "valid_from_ts",
-        F.when(F.row_number().over(w) == 1, F.lit("KEEP")).otherwise(F.lit("EXPIRE")).alias("action"),
+        F.when(F.col("__rn") == 1, F.lit("KEEP")).otherwise(F.lit("EXPIRE")).alias("action"),
     )
 
 
@@ -285,19 +298,11 @@ FROM order_boms WHERE valid_to_ts IS NULL
 
 def apply_dedup_repair(order_boms: DataFrame, at) -> DataFrame:
     """order_boms with every EXPIRE row of the repair plan closed at ``at``."""
-    active = order_boms.filter(F.col("valid_to_ts").isNull())
     history = order_boms.filter(F.col("valid_to_ts").isNotNull())
-    cols = active.columns
-    others = [c for c in cols if c not in (
-        "production_order_id", "bom_update", "valid_from_ts", "updated_at", "bom_order_list_final_id"
-    )]
-    w = Window.partitionBy("production_order_id", "bom_update").orderBy(
-        F.col("valid_from_ts").desc(), F.col("updated_at").desc(),
-        F.col("bom_order_list_final_id").desc(), *[F.col(c).asc() for c in others],
-    )
-    repaired = active.withColumn("__rn", F.row_number().over(w)).withColumn(
+    cols = order_boms.columns
+    repaired = _numbered_active(order_boms).withColumn(
         "valid_to_ts", F.when(F.col("__rn") > 1, F.lit(at).cast("timestamp"))
-    ).drop("__rn")
+    )
     return history.unionByName(repaired.select(*cols))
 
 

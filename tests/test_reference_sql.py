@@ -50,7 +50,7 @@ ODD_CHECKED = [
     "demand_lines", "fifo_pegging", "public_shortage", "private_shortage", "nightly_balancing",
     "line_upload_staging", "bom_batch_gate", "status_log_cascade", "status_completion_apply",
     "supplier_feedback_apply", "discrepancy_classify", "aggregated_sourcing_feed", "lrm_explode",
-    "stock_reset", "order_latest_version", "duplicate_audit",
+    "stock_reset", "order_latest_version", "duplicate_audit", "bom_dedup_repair",
 ]
 
 
