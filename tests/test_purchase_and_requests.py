@@ -321,3 +321,24 @@ def test_external_sync_inserts_updates_and_finds_unseen_lines(spark):
     unseen = [(r.po_document_id, r.bom_update) for r in purchase.unseen_lines(t2.drop("sync_action"), h2, later)
               .collect()]
     assert unseen == [("ZXH_DOC_INV1", "M2")]
+
+
+def test_number_within_descending_with_nulls_and_copies(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(300):
+        g = rnd.choice(["A", "A", "A", "B", None])
+        v = rnd.choice([None, 1, 2, 3, 4])
+        rows.append((g, v, f"x{rnd.randint(0, 5)}"))
+    rows += [("A", 9, "copy")] * 7
+    df = spark.createDataFrame(rows, "g string, v int, s string")
+    got = number_within(df, ["g"], [F.col("v").desc(), F.col("s").asc()], name="n", partitions=5).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append(r)
+    for g, rs in by_group.items():
+        assert sorted(r.n for r in rs) == list(range(1, len(rs) + 1))
+        ordered = [(r.v, r.s) for r in sorted(rs, key=lambda r: r.n)]
+        want = sorted(((v, s) for gg, v, s in rows if gg == g),
+                      key=lambda t: (t[0] is None, -(t[0] or 0), t[1]))
+        assert ordered == want
