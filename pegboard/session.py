@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -64,10 +65,12 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for files a job writes for itself (stream checkpoints, states).
 
     Under the shared checkpoint folder when the session names one, so every
-    executor and a restarted driver see it; otherwise (local runs and tests)
-    a new temporary folder.
+    executor and a restarted driver see it; in local mode, where there is one
+    machine, otherwise a new temporary folder.
     """
     root = checkpoint_dir(spark)
     if root:
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix=f"{name}-")
