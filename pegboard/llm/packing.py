@@ -12,12 +12,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pegboard.llm.words import text_pieces, word_hashes, word_spans
 from pegboard.session import freeze
 
 #: Tokens of one window.
 WINDOW = 4096
 #: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 
 _known: dict[str, "WordIds"] = {}
 
@@ -26,7 +27,7 @@ class WordIds:
     """Token ids of texts, word by word.
 
     The tokenizer drops white space and joins nothing across it, so a text's ids are those of its
-    words in turn, and words that were seen before need no second look.
+    words in turn, and words that were seen before, known by a 64-bit hash, need no second look.
     """
 
     def __init__(self, definition: str):
@@ -37,7 +38,7 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[bytes, int] = {}
+        self.place: dict[int, int] = {}
         self.parts: list[np.ndarray] = []
         self.pool = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(0, dtype=np.int64)
@@ -57,25 +58,21 @@ class WordIds:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pool = np.concatenate([self.pool, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
 
-    def encode(self, texts: list[bytes], end: int) -> list[np.ndarray]:
-        """Token ids of each text, then ``end``."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of some texts in one row, and the number of ids before each text."""
         if len(self.place) > REMEMBERED_WORDS:
             self.forget()
-        split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in self.place})
+        _, starts, ends, before = word_spans(data, offsets)
+        hashes, first, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys = hashes.tolist()
+        new = [k for k, key in enumerate(keys) if key not in self.place]
         if new:
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.learn(new)
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-            sizes = self.sizes[at]
-            ends = np.cumsum(sizes)
-            total = int(ends[-1]) if len(ends) else 0
-            ids = np.full(total + 1, end, dtype=np.uint32)
-            ids[:total] = self.pool[np.repeat(self.starts[at] - ends + sizes, sizes) + np.arange(total)]
-            out.append(ids)
-        return out
+            self.place.update(zip((keys[k] for k in new), range(len(self.place), len(self.place) + len(new))))
+            self.learn([data[starts[first[k]]:ends[first[k]]].tobytes() for k in new])
+        at = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[inverse]
+        sizes = self.sizes[at]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        return self.pool[np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])], upto[before]
 
 
 def _tokenize(definition: str, end: int):
@@ -85,15 +82,16 @@ def _tokenize(definition: str, end: int):
             _known.clear()
             _known[definition] = WordIds(definition)
         encoder, part, before = _known[definition], TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for k in range(0, len(whole), 500):
-                batch = whole.slice(k, 500)
-                ids = encoder.encode([t or b"" for t in batch.column(1).cast(pa.large_binary()).to_pylist()], end)
-                sizes = np.array([len(x) for x in ids], dtype=np.int64)
+        for batch in batches:
+            for first, last, data, offsets in text_pieces(batch.column(1)):
+                ids, at = encoder.encode(data, offsets)
+                texts = [np.append(ids[a:b], np.uint32(end)) for a, b in zip(at[:-1], at[1:])]
+                sizes = np.diff(at) + 1
                 ends = before + np.cumsum(sizes)
                 yield pa.record_batch([
-                    batch.column(0), pa.array(np.full(len(ids), part), pa.int32()), pa.array(ends - sizes), pa.array(sizes),
-                    pa.array([x.astype("<u2" if x.max() < 65536 else "<u4").tobytes() for x in ids], pa.binary()),
+                    batch.column(0).slice(first, last - first), pa.array(np.full(len(texts), part), pa.int32()),
+                    pa.array(ends - sizes), pa.array(sizes),
+                    pa.array([x.astype("<u2" if x.max() < 65536 else "<u4").tobytes() for x in texts], pa.binary()),
                 ], names=["doc_id", "part", "before", "doc_tokens", "ids"])
                 before = int(ends[-1])
     return run
