@@ -45,14 +45,8 @@ class WordIds:
         self.sizes = np.zeros(0, dtype=np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words. Full stops and commas after a letter are tokens of their own."""
-        texts = [w.decode() for w in words]
-        cores = [t.rstrip(".,") for t in texts]
-        split = [bool(c) and len(c) < len(t) and c[-1].isalpha() for c, t in zip(cores, texts)]
-        wanted = list(dict.fromkeys([c if s else t for c, t, s in zip(cores, texts, split)]
-                                    + [t[len(c):] for c, t, s in zip(cores, texts, split) if s]))
-        ids = dict(zip(wanted, (x.ids for x in self.tokenizer.encode_batch_fast(wanted, add_special_tokens=False))))
-        found = [ids[c] + ids[t[len(c):]] if s else ids[t] for c, t, s in zip(cores, texts, split)]
+        """Add the ids of new words."""
+        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
@@ -62,7 +56,8 @@ class WordIds:
         """Token ids of some texts in one row, and the number of ids before each text."""
         if len(self.place) > REMEMBERED_WORDS:
             self.forget()
-        _, starts, ends, before = word_spans(data, offsets)
+        data, starts, ends = _plain_words(data, offsets)
+        before = np.searchsorted(starts, offsets)
         hashes, first, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         keys = hashes.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.place]
@@ -75,6 +70,25 @@ class WordIds:
         return self.pool[np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])], upto[before]
 
 
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes, starts and ends of words, in fewer forms but with the same ids.
+
+    The tokenizer lower-cases, so ASCII words are lower-cased here, unless they may hold one of its special
+    tokens. A full stop or comma after a letter at a word's end is a token of its own, and so a word here.
+    """
+    folded, starts, ends, _ = word_spans(data, offsets)
+    other = np.concatenate([[0], np.cumsum((data >= 128) | (data == ord("<")))])
+    plain = other[starts] == other[ends]
+    edge = np.zeros(len(data) + 1, dtype=np.int8)
+    edge[starts[plain]] += 1
+    edge[ends[plain]] -= 1
+    data = np.where(np.cumsum(edge[:-1], dtype=np.int8) > 0, folded, data)
+    before_last = folded[np.maximum(ends - 2, 0)]
+    last = data[ends - 1] if len(ends) else data[:0]
+    cut = ends[((last == ord(".")) | (last == ord(","))) & (ends - starts > 1) & (before_last >= 97) & (before_last <= 122)] - 1
+    return data, np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+
+
 def _tokenize(definition: str, end: int):
     """Ids of every document, with the partition it lies in and the tokens before it there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
