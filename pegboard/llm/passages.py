@@ -46,6 +46,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             zero = chars[offsets[row]]
             position = np.cumsum(keep) - keep
+            position = position - position[np.searchsorted(begin, before[row])]
             columns = (position, chars[starts[begin]] - zero, chars[ends[last]] - zero, words,
                        np.add.reduceat(spread, begin).view(np.int64),
                        np.add.reduceat(mix(spread), begin).view(np.int64))

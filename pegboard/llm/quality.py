@@ -68,6 +68,8 @@ def _views(data: np.ndarray, offsets: np.ndarray, names: list[tuple]) -> Views:
 
 #: Steps at which each measure counts anew, so that the page view isn't linear in them.
 _CUTS = [(5, 3, 1, 2, .6, .06, .01, .45), (6, 4, 2, 3, .7, .15, .03, .6), (7, 5, 3, 4, .78, .4, .1, .75), (8, 6, 4, 5, .83, .8, .2, .9)]
+#: Columns of the page view: each measure and its steps, and the hashed names.
+PAGE_COLUMNS = 8 * (1 + len(_CUTS)) + NAMES
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +154,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, training: Column) -> Co
     )
     features = [x.values.to_numpy().view(np.uint64) for x in sample["features"]]
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    page = np.array(sample["page"].to_pylist()).reshape(len(features), -1)
+    page = np.array(sample["page"].to_pylist()).reshape(len(features), PAGE_COLUMNS)
     return co_train(Views(np.concatenate([np.zeros(0, np.uint64), *features]), row, page), sample["target"].to_numpy())
 
 

@@ -70,10 +70,11 @@ def label_posterior(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> n
 def train(features: list[np.ndarray], target: np.ndarray) -> tuple[FeatureIndex, LinearModel]:
     """Mine voters from labelled rows, model them, and fit the classifier on the posterior labels.
 
-    Of rows with the same smallest feature hash, as copies have, one counts: else the words of a toxic
-    text with many copies would all look toxic.
+    Of rows whose smallest feature hashes under three permutations agree, as those of copies do, one counts:
+    else the words of a toxic text with many copies would all look toxic.
     """
-    _, single = np.unique([f.view(np.uint64).min() if len(f) else 0 for f in features], return_index=True)
+    lowest = [[mix(f.view(np.uint64) ^ np.uint64(k)).min() if len(f) else 0 for k in (1, 2, 3)] for f in features]
+    _, single = np.unique(np.array(lowest, dtype=np.uint64).reshape(-1, 3), axis=0, return_index=True)
     features, target = [features[k] for k in single], target[single]
     row = np.repeat(np.arange(len(features)), [len(f) for f in features])
     hashes = np.concatenate(features).view(np.uint64) if features else np.zeros(0, np.uint64)
