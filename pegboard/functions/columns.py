@@ -34,19 +34,19 @@ _PLAIN = (
 )
 assert len(_ACCENTED) == len(_PLAIN)
 
-# Canonical stock-count units, tested in this order (first match wins); the
-# patterns are case-insensitive.
-UNIT_RULES = [
-    ("(?i)Gross", "Gross"),
-    ("(?i)Kg", "Kg"),
-    ("(?i)cuộn|roll", "Cuộn"),
-    ("(?i)lít", "Lít"),
-    ("(?i)đôi", "Đôi"),
-    ("(?i)quyển|cuốn", "Quyển"),
-    ("(?i)túi", "Túi"),
-    ("(?i)cục|viên", "Viên"),
-    ("(?i)cái|chiếc|miếng|thanh", "Chiếc"),
-]
+# Canonical units and the spellings that mean them, compared in lower case without a
+# remark in brackets.
+UNITS = {
+    "kg": ["kg", "kilogram"],
+    "g": ["g", "gram"],
+    "m": ["m", "metre", "meter"],
+    "m2": ["m2", "m²"],
+    "l": ["l", "lít", "litre", "liter"],
+    "pcs": ["pcs", "pc", "cái", "chiếc", "个"],
+    "roll": ["roll", "cuộn", "卷"],
+    "sheet": ["sheet", "tờ", "张"],
+    "set": ["set", "bộ", "套"],
+}
 
 # Customer-service status codes that mean the order is finished or cancelled.
 COMPLETED_CODES = ["S", "CL", "S.B", "SHIPPED", "DONE"]
@@ -157,12 +157,12 @@ def owner_key(c) -> Column:
 
 
 def unit_code(c) -> Column:
-    """Free-text unit to a canonical unit; unknown units lose Han characters and digits."""
-    c = _col(c)
-    expr = F.trim(F.regexp_replace(c, r"[\p{IsHan}\d]", ""))
-    for pattern, unit in reversed(UNIT_RULES):
-        expr = F.when(c.rlike(pattern), F.lit(unit)).otherwise(expr)
-    return F.when(c.isNull() | (c == ""), F.lit("")).otherwise(expr)
+    """Free-text unit to a canonical unit. Other units stay as written but for case and spaces; null is blank."""
+    plain = F.trim(F.regexp_replace(F.lower(_col(c)), r"\s*\(.*\)\s*$", ""))
+    expr = plain
+    for unit, spellings in UNITS.items():
+        expr = F.when(plain.isin(*spellings), F.lit(unit)).otherwise(expr)
+    return F.coalesce(expr, F.lit(""))
 
 
 def utc_date(ts) -> Column:

@@ -39,8 +39,8 @@ def issuance_replace(spark: SparkSession, base: str) -> DataFrame:
 # --- balancing --------------------------------------------------------------
 
 def stock_reset(spark: SparkSession, base: str) -> DataFrame:
-    """Stock rebuilt from the latest stock-count batch."""
-    return balance.stock_reset(_t(spark, base))
+    """Stock rebuilt from the latest stock-count batch; fails if that has no usable row."""
+    return balance.stock_reset_checked(_t(spark, base))
 
 
 def supply_stack(spark: SparkSession, base: str) -> DataFrame:
@@ -50,8 +50,7 @@ def supply_stack(spark: SparkSession, base: str) -> DataFrame:
 
 def fifo_pegging(spark: SparkSession, base: str) -> DataFrame:
     """FIFO matching of public supply to public demand per material."""
-    t = _t(spark, base)
-    return balance.fifo_pegging(demand.demand_lines(t), balance.supply_stack(t))
+    return balance.BalanceRun(_t(spark, base)).pegs
 
 
 def public_shortage(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 # Sentinel that sorts before every real date, so undated rows come first.
 _EARLIEST = "0001-01-01"
-_PREFIX = 2
+# Enough characters that ids with a common beginning, such as BOL-, still fall into many blocks.
+_PREFIX = 6
 
 
 def _block_cols(key: str, date_col: str, id_col: str):

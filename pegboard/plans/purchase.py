@@ -116,7 +116,7 @@ def consolidate(requisitions: DataFrame, carts: DataFrame, suppliers: DataFrame,
     cart = cart.withColumn(
         "po_document_id", F.md5(F.concat(F.col("supplier_id"), F.lit(order_date.isoformat()),
                                          F.col("consolidation_batch_id")))
-    ).withColumn("po_number_ref", F.concat(F.lit(f"PO-{day}-"), F.substring("consolidation_batch_id", 1, 4)))
+    ).withColumn("po_number_ref", F.concat(F.lit(f"PO-{day}-"), F.col("consolidation_batch_id")))
     if existing_headers is not None:
         known = existing_headers.select(F.col("po_document_id").alias("__known")).distinct()
         cart = cart.join(known, cart["po_document_id"] == known["__known"], "left") \
@@ -241,20 +241,13 @@ def validate_injection(staged: DataFrame, materials: DataFrame, suppliers: DataF
     threshold = F.date_sub(day0, INJECTION_STALE_DAYS)
     qty, price = F.col("order_qty"), F.col("unit_price")
     error = (
-        F.when(F.col("__code").isNull(),
-               F.concat(F.lit('Invalid Item: "'), F.coalesce("bom_update", F.lit("NULL")),
-                        F.lit('" not found in the material master.')))
-        .when(F.col("__supplier_id").isNull(),
-              F.concat(F.lit('Invalid Supplier: "'), F.coalesce("supplier_name", F.lit("NULL")),
-                       F.lit('" not found in the supplier master.')))
-        .when(qty.isNull() | (qty <= 0),
-              F.concat(F.lit("Invalid Quantity: Must be > 0. Got: "), F.coalesce(qty, F.lit(0.0)).cast("string")))
-        .when(price < 0, F.concat(F.lit("Invalid Price: Must be >= 0. Got: "), price.cast("string")))
-        .when(_blank_to_null("pic").isNull(), F.lit("Missing Owner: PIC is required."))
-        .when(latest.isNull(), F.lit("Missing Date: one of requested, agreed or ETA date is required."))
-        .when(latest <= threshold,
-              F.concat(F.lit("Stale Dates: latest date is on or before "), threshold.cast("string"),
-                       F.lit("; give a later ETA.")))
+        F.when(F.col("__code").isNull(), F.lit("UNKNOWN_MATERIAL"))
+        .when(F.col("__supplier_id").isNull(), F.lit("UNKNOWN_SUPPLIER"))
+        .when(qty.isNull() | (qty <= 0), F.lit("QUANTITY_NOT_POSITIVE"))
+        .when(price < 0, F.lit("PRICE_NEGATIVE"))
+        .when(_blank_to_null("pic").isNull(), F.lit("NO_OWNER"))
+        .when(latest.isNull(), F.lit("NO_DATE"))
+        .when(latest <= threshold, F.lit("DATES_PAST"))
     )
     ok = error.isNull()
     derived_status = (
@@ -302,7 +295,7 @@ def inject_purchase_orders(staged: DataFrame, materials: DataFrame, suppliers: D
         F.col("resolved_supplier_id").alias("supplier_id"),
         F.initcap(F.trim("supplier_name")).alias("supplier_name"),
         F.coalesce("__ref", F.concat(F.lit("INJ-"), F.date_format("__day", "yyyyMMdd"), F.lit("-"),
-                                     F.substring("generated_po_doc_id", 9, 8))).alias("po_number_ref"),
+                                     F.substring("generated_po_doc_id", 9, 32))).alias("po_number_ref"),
         F.coalesce("__odate", F.col("__day")).alias("order_date"),
         "total_amount", "line_count", "po_due_date",
         F.lit("ISSUED").alias("po_status"), F.lit("DIRECT_INJECTION").alias("po_origin"),
@@ -362,8 +355,8 @@ def feed_ids(invoice: F.Column, code: F.Column) -> tuple[F.Column, F.Column]:
     """Document id from the invoice (letters and digits only, upper case) and line id
     from invoice and material."""
     inv = F.upper(F.regexp_replace(invoice, r"[^A-Za-z0-9]", ""))
-    return (F.concat(F.lit("ZXH_DOC_"), inv),
-            F.concat(F.lit("ZXH_LINE_"), F.upper(F.substring(F.md5(F.concat_ws("|", inv, code)), 1, 12))))
+    return (F.concat(F.lit("EXT_DOC_"), inv),
+            F.concat(F.lit("EXT_LINE_"), F.md5(F.concat_ws("|", inv, code))))
 
 
 def sync_external_feed(feed: DataFrame, tracking: DataFrame, headers: DataFrame, materials: DataFrame,

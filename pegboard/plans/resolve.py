@@ -94,12 +94,12 @@ def validate_resolutions(staged: DataFrame, prod_orders: DataFrame) -> DataFrame
     multi = F.coalesce(F.col("is_multi_order"), F.lit(False))
     pid = F.col("production_order_id")
     check = (
-        F.when(F.col("target_order_qty") < 0, F.lit("ERROR: Negative Quantity"))
-        .when(F.col("target_ffd") < F.lit(EARLIEST_TARGET_DATE), F.lit("ERROR: Date too old"))
+        F.when(F.col("target_order_qty") < 0, F.lit("QUANTITY_NEGATIVE"))
+        .when(F.col("target_ffd") < F.lit(EARLIEST_TARGET_DATE), F.lit("DATE_TOO_EARLY"))
         .when((F.col("resolution_source") == "ACCEPT_CS") & multi,
-              F.lit("ERROR: Ambiguous Action. Cannot accept the sheet on a multi-order customer order"))
+              F.lit("SHEET_COVERS_SEVERAL_ORDERS"))
         .when(multi & (pid.isNull() | (pid == "MISMATCH")),
-              F.lit("ERROR: Target Lost. A multi-order customer order needs an order id"))
+              F.lit("ORDER_ID_NEEDED"))
         .otherwise(F.lit("VALID"))
     )
     return v.withColumn("order_count", F.coalesce(F.col("order_count"), F.lit(0)).cast("long")) \

@@ -152,9 +152,9 @@ def test_resolutions_validate_and_apply(spark):
     v = resolve.validate_resolutions(staged, orders)
     checks = {r.resolution_id: r for r in v.collect()}
     assert checks["R1"].check_result == "VALID" and checks["R1"].order_count == 2
-    assert checks["R2"].check_result.startswith("ERROR: Negative")
-    assert checks["R3"].check_result.startswith("ERROR: Target Lost")
-    assert checks["R4"].check_result.startswith("ERROR: Date too old")
+    assert checks["R2"].check_result == "QUANTITY_NEGATIVE"
+    assert checks["R3"].check_result == "ORDER_ID_NEEDED"
+    assert checks["R4"].check_result == "DATE_TOO_EARLY"
     new = {r.production_order_id: r for r in resolve.apply_to_orders(orders, v, NOW).collect()}
     assert new["V1-01"].finished_goods_order_qty == 120.0
     assert new["V1-01"].request_factory_finished_date == dt.date(2026, 9, 1)
@@ -252,13 +252,13 @@ def test_direct_upload_rules_in_order(spark):
     rep = {r.row_number: r for r in docs.report.collect()}
     assert rep[1].validation_status == "COMMITTED" and rep[1].resolved_supplier_id == "S1"
     assert rep[1].derived_fulfillment_mode == "PRIVATE" and rep[1].derived_status == "ISSUED"
-    assert rep[2].error_message.startswith("Invalid Item")
-    assert rep[3].error_message.startswith("Invalid Supplier")
-    assert rep[4].error_message.startswith("Invalid Quantity")
-    assert rep[5].error_message.startswith("Invalid Price")
-    assert rep[6].error_message.startswith("Missing Owner")
-    assert rep[7].error_message.startswith("Missing Date")
-    assert rep[8].error_message.startswith("Stale Dates")
+    assert rep[2].error_message == "UNKNOWN_MATERIAL"
+    assert rep[3].error_message == "UNKNOWN_SUPPLIER"
+    assert rep[4].error_message == "QUANTITY_NOT_POSITIVE"
+    assert rep[5].error_message == "PRICE_NEGATIVE"
+    assert rep[6].error_message == "NO_OWNER"
+    assert rep[7].error_message == "NO_DATE"
+    assert rep[8].error_message == "DATES_PAST"
     assert rep[9].derived_status == "CONFIRMED" and rep[10].derived_status == "IN_TRANSIT"
     track = {r.po_line_id: r for r in docs.tracking.collect()}
     assert len(track) == 3
@@ -294,14 +294,14 @@ def test_external_sync_inserts_updates_and_finds_unseen_lines(spark):
     t1, h1 = purchase.sync_external_feed(feed1, tracking, purchase.empty_headers(spark), materials, suppliers,
                                          quotes, NOW, "SYNC_1")
     rows = {(r.po_document_id, r.bom_update): r for r in t1.collect()}
-    assert set(rows) == {("ZXH_DOC_INV1", "M1"), ("ZXH_DOC_INV1", "M2"), ("ZXH_DOC_INV2", "M2")}
-    m1 = rows[("ZXH_DOC_INV1", "M1")]
+    assert set(rows) == {("EXT_DOC_INV1", "M1"), ("EXT_DOC_INV1", "M2"), ("EXT_DOC_INV2", "M2")}
+    m1 = rows[("EXT_DOC_INV1", "M1")]
     assert m1.order_qty == 5.0 and m1.final_requested_delivery_date == d - dt.timedelta(days=1)
     assert m1.status == "ISSUED" and m1.sync_action == "INSERTED" and m1.fulfillment_mode == "PRIVATE"
-    assert m1.supplier_id == "S1" and rows[("ZXH_DOC_INV2", "M2")].supplier_id == "UNKNOWN"
+    assert m1.supplier_id == "S1" and rows[("EXT_DOC_INV2", "M2")].supplier_id == "UNKNOWN"
     heads = {r.po_document_id: r for r in h1.collect()}
-    assert heads["ZXH_DOC_INV1"].po_number_ref == "PO1, PO1b"
-    assert heads["ZXH_DOC_INV1"].line_count == 2 and heads["ZXH_DOC_INV1"].total_amount == 10.0
+    assert heads["EXT_DOC_INV1"].po_number_ref == "PO1, PO1b"
+    assert heads["EXT_DOC_INV1"].line_count == 2 and heads["EXT_DOC_INV1"].total_amount == 10.0
     # the second feed revises one line, and another line has moved on meanwhile
     t1 = t1.drop("sync_action").withColumn(
         "status", F.when(F.col("bom_update") == "M2", F.lit("CONFIRMED")).otherwise(F.col("status")))
@@ -312,15 +312,15 @@ def test_external_sync_inserts_updates_and_finds_unseen_lines(spark):
     ], FEED_SCHEMA)
     t2, h2 = purchase.sync_external_feed(feed2, t1, h1, materials, suppliers, quotes, later, "SYNC_2")
     rows = {(r.po_document_id, r.bom_update): r for r in t2.collect()}
-    m1 = rows[("ZXH_DOC_INV1", "M1")]
+    m1 = rows[("EXT_DOC_INV1", "M1")]
     assert m1.sync_action == "UPDATED" and m1.order_qty == 7.0
     assert m1.final_requested_delivery_date == d - dt.timedelta(days=1) and m1.current_eta == d
-    seen = rows[("ZXH_DOC_INV2", "M2")]
+    seen = rows[("EXT_DOC_INV2", "M2")]
     assert seen.sync_action == "SEEN" and seen.order_qty == 1.0 and seen.last_seen_in_sync == later
     assert h2.count() == 2
     unseen = [(r.po_document_id, r.bom_update) for r in purchase.unseen_lines(t2.drop("sync_action"), h2, later)
               .collect()]
-    assert unseen == [("ZXH_DOC_INV1", "M2")]
+    assert unseen == [("EXT_DOC_INV1", "M2")]
 
 
 def test_number_within_descending_with_nulls_and_copies(spark):
