@@ -7,6 +7,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pegboard.session import freeze
 WINDOW = 4096
 #: Words whose ids a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 2_000_000
+#: New words tokenized in one call, with commas between them.
+WORDS_IN_LINE = 64
 
 _known: dict[str, "WordIds"] = {}
 
@@ -35,6 +38,7 @@ class WordIds:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.comma = self.tokenizer.encode(",", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
@@ -45,12 +49,27 @@ class WordIds:
         self.sizes = np.zeros(0, dtype=np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        """Add the ids of new words."""
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+        """Add the ids of new words.
+
+        Words without a comma go through the tokenizer many at a time, as a line with commas between them;
+        the ids between two commas are those of one word.
+        """
+        apart = np.array([b"," in w or len(self.comma) != 1 for w in words])
+        joined = [w for w, alone in zip(words, apart) if not alone]
+        lines = [b" , ".join(joined[k:k + WORDS_IN_LINE] + [b""]).decode() for k in range(0, len(joined), WORDS_IN_LINE)]
+        single = [w.decode() for w, alone in zip(words, apart) if alone]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(lines + single, add_special_tokens=False)]
+        ids = np.fromiter((i for x in found[:len(lines)] for i in x), np.uint32)
+        ends = np.flatnonzero(ids == np.array(self.comma[:1], dtype=np.uint32))
+        sizes = np.zeros(len(words), dtype=np.int64)
+        sizes[~apart] = np.diff(ends, prepend=-1) - 1
+        sizes[apart] = [len(x) for x in found[len(lines):]]
+        starts = np.zeros(len(words), dtype=np.int64)
+        starts[~apart] = len(self.pool) + ends - sizes[~apart]
+        starts[apart] = len(self.pool) + len(ids) + np.cumsum(sizes[apart]) - sizes[apart]
+        self.starts = np.concatenate([self.starts, starts])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))])
+        self.pool = np.concatenate([self.pool, ids, np.fromiter((i for x in found[len(lines):] for i in x), np.uint32)])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of some texts in one row, and the number of ids before each text."""
@@ -58,13 +77,17 @@ class WordIds:
             self.forget()
         data, starts, ends = _plain_words(data, offsets)
         before = np.searchsorted(starts, offsets)
-        hashes, first, inverse = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        inverse, hashes = pd.factorize(word_hashes(data, starts, ends))
         keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.place]
+        places = list(map(self.place.get, keys))
+        new = [k for k, place in enumerate(places) if place is None]
         if new:
-            self.place.update(zip((keys[k] for k in new), range(len(self.place), len(self.place) + len(new))))
+            first = np.zeros(len(keys), dtype=np.int64)
+            first[inverse[::-1]] = np.arange(len(inverse))[::-1]
+            for place, k in enumerate(new, len(self.place)):
+                self.place[keys[k]] = places[k] = place
             self.learn([data[starts[first[k]]:ends[first[k]]].tobytes() for k in new])
-        at = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[inverse]
+        at = np.array(places, dtype=np.int64)[inverse]
         sizes = self.sizes[at]
         upto = np.concatenate([[0], np.cumsum(sizes)])
         return self.pool[np.repeat(self.starts[at] - upto[:-1], sizes) + np.arange(upto[-1])], upto[before]
@@ -73,20 +96,25 @@ class WordIds:
 def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bytes, starts and ends of words, in fewer forms but with the same ids.
 
-    The tokenizer lower-cases, so ASCII words are lower-cased here, unless they may hold one of its special
-    tokens. A full stop or comma after a letter at a word's end is a token of its own, and so a word here.
+    The tokenizer lower-cases, so A-Z are lower-cased here, unless a word may hold one of its special tokens or
+    an accent of its own (U+0300 to U+036F), which may join with a small letter only. A full stop or comma
+    after a letter at a word's end is a token of its own, and so a word here.
     """
     folded, starts, ends, _ = word_spans(data, offsets)
-    other = np.concatenate([[0], np.cumsum((data >= 128) | (data == ord("<")))])
-    plain = other[starts] == other[ends]
-    edge = np.zeros(len(data) + 1, dtype=np.int8)
-    edge[starts[plain]] += 1
-    edge[ends[plain]] -= 1
-    data = np.where(np.cumsum(edge[:-1], dtype=np.int8) > 0, folded, data)
+    other = (data == ord("<")) | (data == 0xCC) | (data == 0xCD)
+    if other.any():
+        upto = np.concatenate([[0], np.cumsum(other)])
+        edge = np.zeros(len(data) + 1, dtype=np.int8)
+        kept = upto[starts] < upto[ends]
+        edge[starts[kept]] += 1
+        edge[ends[kept]] -= 1
+        data = np.where(np.cumsum(edge[:-1], dtype=np.int8) > 0, data, folded)
+    else:
+        data = folded
     before_last = folded[np.maximum(ends - 2, 0)]
     last = data[ends - 1] if len(ends) else data[:0]
     cut = ends[((last == ord(".")) | (last == ord(","))) & (ends - starts > 1) & (before_last >= 97) & (before_last <= 122)] - 1
-    return data, np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+    return data, np.sort(np.concatenate([starts, cut]), kind="stable"), np.sort(np.concatenate([ends, cut]), kind="stable")
 
 
 def _tokenize(definition: str, end: int):
