@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegboard.plans import (
-    audits, balance, demand, execute, history, masters, monitor, orders, procure, status, uploads,
+    audits, balance, coverage, demand, execute, history, masters, monitor, nightly, order_uploads, orders, procure,
+    requisitions, status, uploads,
 )
 from pegboard.session import freeze, work_folder
 from pegboard.streaming import queues
+from pegboard.sources.releases import Releases
 from pegboard.sources.tables import Tables
 
 
@@ -68,9 +70,10 @@ def private_shortage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nightly_balancing(spark: SparkSession, base: str) -> DataFrame:
-    """Purchase-request draft of the nightly run: public and private shortages."""
-    run = balance.BalanceRun(_t(spark, base))
-    return run.draft.select(*balance.DRAFT_COLUMNS)
+    """Purchase-request draft of the nightly run, released together with the run's other tables."""
+    releases = Releases(spark, work_folder(spark, "nightly"))
+    nightly.publish_run(balance.BalanceRun(_t(spark, base)), releases)
+    return releases.read("purchase_drafts").select(*balance.DRAFT_COLUMNS)
 
 
 def ledger_append(spark: SparkSession, base: str) -> DataFrame:
@@ -79,6 +82,16 @@ def ledger_append(spark: SparkSession, base: str) -> DataFrame:
     return run.ledger().select(*balance.LEDGER_COLUMNS)
 
 
+def coverage_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Supply coverage and phantom demand per material group and demand method."""
+    return coverage.coverage_by_group(balance.BalanceRun(_t(spark, base)).ledger())
+
+
+def shortage_method_status(spark: SparkSession, base: str) -> DataFrame:
+    """Whether both demand methods agree on each short material."""
+    return coverage.shortage_method_status(balance.BalanceRun(_t(spark, base)).ledger())
+
+
 # --- order views ------------------------------------------------------------
 
 def ghost_by_vpo(spark: SparkSession, base: str) -> DataFrame:
@@ -266,8 +279,44 @@ def po_header_totals(spark: SparkSession, base: str) -> DataFrame:
     return procure.po_header_totals(t, masters.min_price_per_material(t))
 
 
+def purchase_decision_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Verdicts of the pending buyers' decisions, released with the changed requisitions and decisions."""
+    t = _t(spark, base)
+    releases = Releases(spark, work_folder(spark, "decisions"))
+    outcomes = freeze(requisitions.decision_outcomes(t.purchase_decisions, t.suppliers, t.requisitions))
+    releases.publish({
+        "outcomes": outcomes,
+        "requisitions": requisitions.merge_decisions(t.requisitions, outcomes),
+        "purchase_decisions": requisitions.close_decisions(t.purchase_decisions, outcomes),
+    })
+    return releases.read("outcomes").select(*requisitions.DECISION_COLUMNS)
+
+
+def cart_issue_handover(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the carts issued as purchase orders, released with headers, requisitions and tracking rows."""
+    t = _t(spark, base)
+    releases = Releases(spark, work_folder(spark, "carts"))
+    lines = freeze(requisitions.issued_lines(t.requisitions))
+    headers = requisitions.document_headers(lines)
+    releases.publish({
+        "document_lines": lines, "documents": headers,
+        "requisitions": requisitions.consolidate_requisitions(t.requisitions, headers),
+        "po_lines": requisitions.track_lines(t.po_lines, lines, demand.DEFAULT_AS_OF),
+    })
+    return releases.read("document_lines")
+
+
 # --- uploads ----------------------------------------------------------------
 
+def order_upload_apply(spark: SparkSession, base: str) -> DataFrame:
+    """Order versions made from the uploaded orders, released with the changed order table."""
+    t = _t(spark, base)
+    releases = Releases(spark, work_folder(spark, "orders"))
+    versions = freeze(order_uploads.order_versions(t.order_uploads, t.prod_orders))
+    releases.publish({"versions": versions, "prod_orders": order_uploads.apply_order_versions(t.prod_orders, versions)})
+    return releases.read("versions")
+
+
 def line_upload_staging(spark: SparkSession, base: str) -> DataFrame:
     """Every uploaded BOM line cleaned and marked PASS or FAIL."""
     return uploads.staging(_t(spark, base))
@@ -307,7 +356,7 @@ def status_log_cascade(spark: SparkSession, base: str) -> DataFrame:
 def status_completion_apply(spark: SparkSession, base: str) -> DataFrame:
     """Active order rows updated by the passing progress reports."""
     t = _t(spark, base)
-    return status.completion_updates(status.judged(t), t.prod_orders)
+    return status.completion_updates(status.judged(t), t.prod_orders).select(*status.COMPLETION_COLUMNS)
 
 
 def status_run_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -323,6 +372,11 @@ def supplier_feedback_apply(spark: SparkSession, base: str) -> DataFrame:
     return execute.apply_feedback(t.po_lines, execute.latest_pending_feedback(t.supplier_feedback))
 
 
+def supplier_delivery_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Punctuality, completeness and overdue lines per supplier."""
+    return coverage.supplier_delivery_performance(_t(spark, base).po_lines)
+
+
 def overdue_janitor(spark: SparkSession, base: str) -> DataFrame:
     """Active lines at least seven days past their effective date."""
     return execute.overdue_janitor(_t(spark, base).po_lines)

@@ -115,10 +115,3 @@ def overlap_pairs(left: DataFrame, right: DataFrame, key: str,
         & (F.col("__b") == F.floor(F.greatest(F.col(l_start), F.col(r_start)) / F.col("__w")))
     )
     return joined.drop("__b", "__w")
-
-
-def capacity_before(df: DataFrame, key: str, date_col: str, id_col: str,
-                    qty_col: str, out: str = "capacity_before") -> DataFrame:
-    """Sum of ``qty_col`` over the rows of the same key strictly earlier in (date, id)."""
-    with_iv = running_intervals(df, key, date_col, id_col, qty_col, "__s", "__e")
-    return with_iv.withColumnRenamed("__s", out).drop("__e")

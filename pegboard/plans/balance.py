@@ -387,6 +387,7 @@ def ledger_rows(demand: DataFrame, draft: DataFrame, run_date: dt.date | None,
         (F.col("gross_demand_qty") - n).alias("allocated_qty"),
         n.alias("net_shortage_qty"),
         (n > 0).alias("has_shortage"),
+        "completion_gross", "issuance_gross", "has_issuance_data",
     )
 
 
@@ -400,7 +401,8 @@ LEDGER_APPEND_SQL = """
 SELECT DATE '2026-12-31' AS ledger_date, 'NIGHTLY' AS run_source, d.demand_id, d.vpo,
        d.bom_update, d.main_group, d.fulfillment_mode, d.calc_method_used, d.gross_demand_qty,
        d.gross_demand_qty - coalesce(n.net, 0) AS allocated_qty,
-       coalesce(n.net, 0) AS net_shortage_qty, coalesce(n.net, 0) > 0 AS has_shortage
+       coalesce(n.net, 0) AS net_shortage_qty, coalesce(n.net, 0) > 0 AS has_shortage,
+       d.completion_gross, d.issuance_gross, d.has_issuance_data
 FROM demand_lines d
 LEFT JOIN (SELECT demand_id, max(net_shortage_qty) AS net FROM shortage_draft GROUP BY demand_id) n
   ON d.demand_id = n.demand_id
@@ -504,4 +506,6 @@ PRIVATE_SHORTAGE_QUERY_SQL = chain(
     *BALANCE_STEPS, final=f"SELECT {', '.join(PRIVATE_SHORTAGE_COLUMNS)} FROM private_shortage"
 )
 NIGHTLY_BALANCING_QUERY_SQL = chain(*BALANCE_STEPS, final="SELECT * FROM shortage_draft")
-LEDGER_APPEND_QUERY_SQL = chain(*BALANCE_STEPS, final=LEDGER_APPEND_SQL)
+LEDGER_APPEND_QUERY_SQL = chain(
+    *BALANCE_STEPS, ("ledger", LEDGER_APPEND_SQL), final=f"SELECT {', '.join(LEDGER_COLUMNS)} FROM ledger"
+)

@@ -17,6 +17,9 @@ TABLE_NAMES = (
     "po_lines",
     "supplier_feedback",
     "issuance",
+    "order_uploads",
+    "requisitions",
+    "purchase_decisions",
 )
 
 

@@ -51,6 +51,8 @@ ODD_CHECKED = [
     "line_upload_staging", "bom_batch_gate", "status_log_cascade", "status_completion_apply",
     "supplier_feedback_apply", "discrepancy_classify", "aggregated_sourcing_feed", "lrm_explode",
     "stock_reset", "order_latest_version", "duplicate_audit", "bom_dedup_repair",
+    "coverage_by_group", "shortage_method_status", "purchase_decision_merge", "cart_issue_handover",
+    "order_upload_apply", "supplier_delivery_performance",
 ]
 
 
