@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from pegboard.llm.words import mix, text_pieces, word_hashes, word_spans
 from pegboard.session import freeze
 
-#: Words that a sentence must have to end a unit, and that a unit must have to be compared.
+#: Words that a sentence must have to end a unit. A unit with fewer is short: it is only removed between longer ones.
 UNIT_WORDS = 5
-#: Words of neighbouring repeated units from which on they are removed.
+#: Words that the longer ones of neighbouring repeated units need together to be removed.
 LEAST_WORDS = 12
 
 _STOPS = np.zeros(256, dtype=bool)
@@ -41,18 +41,16 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = last - begin + 1
             order = np.arange(len(starts)) - np.repeat(begin, words)
             spread = mix(word_hashes(folded, starts, ends) + order.astype(np.uint64) * _ODD)
-            keep = words >= UNIT_WORDS
             row = np.searchsorted(before, begin, side="right") - 1
             chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             zero = chars[offsets[row]]
-            position = np.cumsum(keep) - keep
-            position = position - position[np.searchsorted(begin, before[row])]
+            position = np.arange(len(begin)) - np.searchsorted(begin, before[row])
             columns = (position, chars[starts[begin]] - zero, chars[ends[last]] - zero, words,
                        np.add.reduceat(spread, begin).view(np.int64),
                        np.add.reduceat(mix(spread), begin).view(np.int64))
-            source = pa.array(first + row[keep])
+            source = pa.array(first + row)
             yield pa.record_batch(
-                [batch.column(0).take(source), batch.column(1).take(source), *(pa.array(c[keep].astype(np.int64)) for c in columns)],
+                [batch.column(0).take(source), batch.column(1).take(source), *(pa.array(c.astype(np.int64)) for c in columns)],
                 names=["doc_id", "digest", "position", "start", "stop", "words", "h", "g"])
 
 
@@ -61,7 +59,7 @@ _SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop"
 
 @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.ArrayType(_SPAN))]))
 def _without(text: pd.Series, units: pd.Series) -> pd.DataFrame:
-    """Cut runs of neighbouring repeated units that have LEAST_WORDS words together."""
+    """Cut runs of neighbouring repeated units, from the first to the last that is not short, if those have LEAST_WORDS words together."""
     texts, spans = [], []
     for t, found in zip(text, units):
         cut: list[dict] = []
@@ -69,8 +67,9 @@ def _without(text: pd.Series, units: pd.Series) -> pd.DataFrame:
             run: list[dict] = []
             for unit in [*sorted(found, key=lambda u: u["position"]), None]:
                 if run and (unit is None or unit["position"] != run[-1]["position"] + 1):
-                    if sum(u["words"] for u in run) >= LEAST_WORDS:
-                        cut.append({"start": run[0]["start"], "stop": run[-1]["stop"]})
+                    long = [u for u in run if u["words"] >= UNIT_WORDS]
+                    if sum(u["words"] for u in long) >= LEAST_WORDS:
+                        cut.append({"start": long[0]["start"], "stop": long[-1]["stop"]})
                     run = []
                 if unit is not None:
                     run.append(unit)
@@ -92,7 +91,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     Texts are cut into units: lines, and sentences within lines, where short sentences go with the next one. Units equal
     but for A-Z case and white space are grouped over the whole table; the first by ``doc_id`` (null last),
     text and position stays. The others are removed where neighbouring ones have at least LEAST_WORDS
-    words together, so that short phrases which many texts use are left alone.
+    words together, so that short phrases which many texts use are left alone. Units of fewer than UNIT_WORDS
+    words don't count for that: a repeated one goes with the units around it, and any other stays and parts them.
 
     Null texts stay null. Rows equal in ``doc_id`` and text count as one document. A text that is
     repeated throughout becomes empty but for white space at its ends.

@@ -86,6 +86,16 @@ def test_passages_round_trip(documents, rows):
     assert all(not out[i].removed for i in range(20))
 
 
+def test_short_lines_go_only_if_repeated(spark):
+    """The lines and the amount are made up for the test."""
+    above, below = (prose(seed, 14).replace(".", "") for seed in (501, 502))
+    docs = spark.createDataFrame([(1, f"{above}\nTotal: 90 EUR\n{below}"), (2, f"{above}\nTotal: 250 EUR\n{below}"),
+                                  (3, f"{above}\nTotal: 90 EUR\n{below}"), (4, "Total: 90 EUR\n" * 9)], "doc_id long, text string")
+    out = {r.doc_id: (r.text.split("\n"), len(r.removed)) for r in passages.remove_repeated_passages(docs).collect()}
+    assert out == {1: ([above, "Total: 90 EUR", below], 0), 2: (["", "Total: 250 EUR", ""], 2), 3: ([""], 1),
+                   4: (["Total: 90 EUR"] * 9 + [""], 0)}
+
+
 def test_mix_reaches_targets_and_repeats_rows(documents, rows):
     out = mixing.mix_sources(documents).collect()
     sizes: dict = {}
