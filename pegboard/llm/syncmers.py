@@ -18,7 +18,8 @@ def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     A run of KMER words is an anchor if the smallest hash among its inner runs of INNER words is
     the first or the last of them. That depends on the run alone, so an edit elsewhere in the text
-    moves no anchor. A text too short for one k-mer has its whole word sequence as anchor.
+    moves no anchor. A text with words but without such a run, as short ones can be, has its whole
+    word sequence as anchor.
     """
     inner = KMER - INNER + 1
     words = F.transform(F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
@@ -28,16 +29,14 @@ def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
     at_edge = lambda i: (lowest(i) == F.get("_runs", i)) | (lowest(i) == F.get("_runs", i + inner - 1))
     starts = F.filter(F.sequence(F.lit(0), F.size("_words") - KMER), at_edge)
     anchor = lambda h: F.shiftrightunsigned(h, 32)
-    found = (
-        F.when(F.size("_words") >= KMER, F.array_distinct(F.transform(
-            starts, lambda i: anchor(F.xxhash64(*[F.get("_words", i + k) for k in range(KMER)])))))
-        .when(F.size("_words") > 0, F.array(anchor(F.xxhash64("_words"))))
-        .otherwise(F.array().cast("array<bigint>"))
-    )
+    found = F.when(F.size("_words") >= KMER, F.array_distinct(F.transform(
+        starts, lambda i: anchor(F.xxhash64(*[F.get("_words", i + k) for k in range(KMER)])))))
+    whole = F.when(F.size("_words") > 0, F.array(anchor(F.xxhash64("_words")))).otherwise(F.array().cast("array<bigint>"))
     return (
         rows.withColumn("_words", words)
         .withColumn("_runs", F.when(F.size("_words") >= KMER, runs))
-        .withColumn(name, found).drop("_words", "_runs")
+        .withColumn("_found", found)
+        .withColumn(name, F.when(F.size("_found") > 0, F.col("_found")).otherwise(whole)).drop("_words", "_runs", "_found")
     )
 
 

@@ -144,6 +144,13 @@ def test_fingerprints_of_edited_texts(documents, rows):
     assert out[0].fingerprint == out[20].fingerprint != out[1].fingerprint
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [" ".join(f"w{k}x{n}x{i}" for i in range(n)) for n in range(1, 14) for k in range(8)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = syncmers.with_anchors(rows, "text", "own").select(syncmers.fingerprint("own").alias("f")).collect()
+    assert all(r.f for r in out) and len({r.f for r in out}) == len(texts)
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = ["▁a", "▁", "a", "b", "ab", "▁ab"]
     p = dict(zip(pieces, [.2, .1, .3, .1, .2, .1]))
