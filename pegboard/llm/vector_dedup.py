@@ -19,8 +19,8 @@ MOST_CELLS = 1024
 #: Sample vectors per cell that the centres are fitted on, and rounds of fitting.
 SAMPLE_PER_CELL = 32
 ROUNDS = 8
-#: A vector also visits cells whose centre is less similar than its own by at most this cosine.
-BORDER = 0.15
+#: Allowance for rounding in cosines.
+ROUNDING = 1e-9
 #: Vectors of one block.
 BLOCK_VECTORS = 1500
 
@@ -44,8 +44,16 @@ def _unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _assign(centres: dict[int, np.ndarray]):
-    """Own cell and visited cells with higher numbers of every vector."""
+def _assign(centres: dict[int, np.ndarray], threshold: float):
+    """Own cell and visited cells with higher numbers of every vector.
+
+    Unit vectors x and y of cosine ``threshold`` or more are at most ``reach`` apart. If y is at least as
+    similar to centre d as to c, then x . (c - d) <= (x - y) . (c - d) <= reach * |c - d|. So x visits every
+    cell d for which that holds, and meets all vectors there that it can link with.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * threshold) + ROUNDING)
+    apart = {size: np.sqrt(np.maximum(0, (c**2).sum(axis=1)[:, None] + (c**2).sum(axis=1) - 2 * c @ c.T)) for size, c in centres.items()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(pa.compute.list_value_length(batch.column(1)))
@@ -55,7 +63,8 @@ def _assign(centres: dict[int, np.ndarray]):
                     at = np.flatnonzero(sizes == size)
                     near = _unit_rows(batch.column(1).take(pa.array(at))) @ centres[int(size)].T
                     own = near.argmax(axis=1)
-                    visits = (near >= near.max(axis=1, keepdims=True) - BORDER) & (np.arange(near.shape[1]) > own[:, None])
+                    border = reach * apart[int(size)][own] + ROUNDING
+                    visits = (near >= near.max(axis=1, keepdims=True) - border) & (np.arange(near.shape[1]) > own[:, None])
                     for k, i in enumerate(at):
                         cells[i] = [int(own[k]), *np.flatnonzero(visits[k]).tolist()]
             yield pa.record_batch([batch.column(0), pa.array(cells, pa.list_(pa.int32()))], names=["rep", "cells"])
@@ -91,7 +100,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> Da
 
     Equal vectors of a label are compared once, as one class. Spherical k-means centres, fitted on
     at most MOST_CELLS * SAMPLE_PER_CELL vectors, give every vector a cell of its own; near a border
-    it also visits the other cells, so a pair is compared once, in the cell with the higher number.
+    it also visits the other cells that can hold a vector it links with, so every such pair is compared
+    once, in the cell with the higher number.
     A cell's vectors are compared in pairs of blocks of bounded size.
 
     Vectors that are null, empty, all zero, or hold null or non-finite components link with nothing,
@@ -110,7 +120,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> Da
         .withColumn("size", F.size("embedding"))
     )
     comparable = classes.where("rep IS NOT NULL")
-    cells = comparable.select("rep", "embedding").mapInArrow(_assign(_centres(comparable)), "rep long, cells array<int>")
+    cells = comparable.select("rep", "embedding").mapInArrow(_assign(_centres(comparable), threshold), "rep long, cells array<int>")
     placed = freeze(
         cells.select("rep", F.posexplode("cells").alias("k", "cell"))
         .join(comparable.select("rep", "label", "size"), "rep")

@@ -193,6 +193,16 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(241, 245))
 
 
+@pytest.mark.parametrize("threshold", [0.98, 0.8])
+def test_vector_links_across_distant_centres(spark, monkeypatch, threshold):
+    monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 50)
+    angles = np.random.default_rng(5).uniform(0, 2 * np.pi, 200)
+    unit = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(unit)], "vec_id long, embedding array<double>, label int")
+    out = {r.vec_id: r.n_links for r in vector_dedup.near_duplicate_vectors(rows, threshold).collect()}
+    assert [out[i] for i in range(200)] == ((unit @ unit.T >= threshold).sum(axis=1) - 1).tolist()
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Texts, insults and junk marks are made up for the test."""
     texts, labels = [], []
