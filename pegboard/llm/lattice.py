@@ -17,8 +17,6 @@ from pegboard.session import freeze
 SMOOTHING = 0.1
 #: Count that every seen word gives up to the lattice.
 DISCOUNT = 0.6
-#: Most characters of a piece.
-PIECE_CHARS = 12
 #: Frequent words that every task holds; all others are looked up by a join.
 FREQUENT_WORDS = 1 << 18
 #: Hash bits that address a frequent word. Of two with the same address one is looked up by the join.
@@ -38,6 +36,7 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes, self.scores, self.numbers = hashes[order], np.asarray(scores)[order], order
         self.unknown = float(np.min(scores))
+        self.longest = max(map(len, pieces))
 
     @staticmethod
     def _hashes(pieces: list[str]) -> np.ndarray:
@@ -57,7 +56,7 @@ class Lattice:
         n, arcs = chars.shape[1], {}
         for i in range(n):
             value = np.zeros(len(chars), dtype=np.uint64)
-            for j in range(i + 1, min(n, i + PIECE_CHARS) + 1):
+            for j in range(i + 1, min(n, i + self.longest) + 1):
                 value = value * _BASE + (chars[:, j - 1] + np.uint64(1))
                 key = mix(value)
                 at = np.minimum(np.searchsorted(self.hashes, key), len(self.hashes) - 1)
@@ -88,12 +87,11 @@ class Lattice:
             out[places] = self._forward(chars, self._arcs(chars))[-1]
         return out
 
-    @staticmethod
-    def _forward(chars: np.ndarray, arcs: dict) -> list[np.ndarray]:
+    def _forward(self, chars: np.ndarray, arcs: dict) -> list[np.ndarray]:
         ends = [np.zeros(len(chars))]
         for j in range(1, chars.shape[1] + 1):
             total = np.full(len(chars), -np.inf)
-            for i in range(max(0, j - PIECE_CHARS), j):
+            for i in range(max(0, j - self.longest), j):
                 if (i, j) in arcs:
                     total = np.logaddexp(total, ends[i] + arcs[i, j][0])
             ends.append(total)
@@ -108,7 +106,7 @@ class Lattice:
             rests = [np.zeros(len(chars))]
             for i in range(n - 1, -1, -1):
                 total = np.full(len(chars), -np.inf)
-                for j in range(i + 1, min(n, i + PIECE_CHARS) + 1):
+                for j in range(i + 1, min(n, i + self.longest) + 1):
                     if (i, j) in arcs:
                         total = np.logaddexp(total, arcs[i, j][0] + rests[n - j])
                 rests.append(total)
@@ -122,13 +120,13 @@ class Lattice:
 
 
 def lower_case_pieces(model_file: str) -> list[str]:
-    """Pieces of a SentencePiece model that lower-cased text can hold, most frequent first."""
+    """Pieces of a SentencePiece model that text with A-Z lower-cased can hold, most frequent first."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     order = sorted(range(model.get_piece_size()), key=lambda k: -model.get_score(k))
     pieces = [model.id_to_piece(k) for k in order if not (model.is_control(k) or model.is_byte(k) or model.is_unknown(k))]
-    return [p for p in pieces if p == p.lower() and len(p) <= PIECE_CHARS]
+    return [p for p in pieces if not any("A" <= c <= "Z" for c in p)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -161,6 +161,13 @@ def test_lattice_sums_over_all_segmentations():
     assert counts["▁ab"] == pytest.approx(2 * p["▁ab"] / total)
 
 
+def test_lattice_takes_long_pieces_and_capitals_beyond_ascii():
+    lattice_of = lattice.Lattice(["▁", "a", "▁" + "a" * 14], np.log([.3, .2, .5]))
+    assert np.exp(lattice_of.log_likelihood(["a" * 14])[0]) == pytest.approx(.5 + .3 * .2**14)
+    pieces = lattice.lower_case_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert "É" in pieces and "é" in pieces and "E" not in pieces and max(map(len, pieces)) > 12
+
+
 def test_document_scores_match_counts(documents, rows):
     docs = documents.where("doc_id IS NOT NULL")
     out = lattice.score_documents(docs, F.col("doc_id") % 3 != 0, F.col("lang"), ["▁", "ka", "lo", "mi", "▁ka", "ru", "te", "."]).collect()
