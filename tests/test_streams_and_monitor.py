@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pegboard import jobs
 from pegboard.functions import unit_code
 from pegboard.operators.fifo import running_intervals
-from pegboard.plans import monitor
+from pegboard.plans import monitor, status
+from pegboard.sources.releases import Releases
+from pegboard.sources.tables import Tables
+from pegboard.streaming import queues
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +32,18 @@ def test_stream_reads_folders_like_files(spark, data_root, in_parts, job):
     assert once and sorted(map(str, job(spark, in_parts).collect())) == once
 
 
+def test_drained_reports_are_marked(spark, data_root, in_parts, tmp_path):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    expected = {r.log_id: r.validation_status for r in t.status_logs.collect()}
+    assert "PENDING" in expected.values()
+    expected |= {r.log_id: status.LOG_STATUS_BY_OUTCOME.get(r.outcome, "ERROR") for r in status.judged(t).collect()}
+    assert "PENDING" not in expected.values()
+    for _ in range(2):
+        queues.drain_status_queue(spark, in_parts, "status_logs.parquet", t.prod_orders, str(tmp_path))
+        marked = Releases(spark, f"{tmp_path}/results").read("status_logs")
+        assert marked.columns == t.status_logs.columns and {r.log_id: r.validation_status for r in marked.collect()} == expected
+
+
 def test_units(spark):
     raw = ["Kg", "KG (kilogram)", "PCS", "pcs", "Cái", "卷", "Cuộn", "m2", "thùng ", None]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(raw)], "i int, u string").select("i", unit_code("u").alias("u")).orderBy("i").collect()
