@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pegboard.session import freeze
-
+from pegboard.session import work_folder
 
 def record_digest(*values: Column | str) -> Column:
     """SHA-256 of a row's values as binary; each value is `-` if null, else its UTF-8 byte count, `:` and the value."""
@@ -37,13 +36,23 @@ def proof_digest(proof: str) -> Column:
     return F.unhex(F.sha2(F.array_join(siblings, ""), 256))
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """Write rows to a folder of their own and read them from there.
+
+    Unlike checkpointed rows, these carry no constraints along, which would multiply from level to level.
+    """
+    folder = work_folder(rows.sparkSession, "manifest")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
     """Add ``number`` (from 0, in order) and ``nodes`` (leaves in all) within each ``tree``, which may hold any share of the rows.
 
     Ranges of sorted leaves are numbered on their own and moved by the sizes of the tree's earlier ranges.
     """
     ranges = int(leaves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = freeze(freeze(leaves).repartitionByRange(ranges, "tree", *order).withColumn("range", F.spark_partition_id()))
+    dealt = _written(leaves.repartitionByRange(ranges, "tree", *order).withColumn("range", F.spark_partition_id()))
     tree = Window.partitionBy("tree")
     sizes = (
         dealt.groupBy("tree", "range").agg(F.count("*").alias("size"))
@@ -58,13 +67,16 @@ def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
-    """Join every node with the others of its run; adds their digests ``before`` and ``after`` it, joined in order."""
+    """Join every node with the others of its run; adds their digests ``before`` and ``after`` it, joined in order.
+
+    Merge joins spare the driver the broadcasts of the many small upper levels.
+    """
     slot = (F.col("number") % arity).cast("int")
     met = nodes
     for shift in range(1, arity):
         sibling = F.col("number").bitwiseXOR(F.lit(1)) if arity == 2 else F.col("number") - slot + (slot + shift) % arity
         others = nodes.select("tree", F.col("number").alias("sibling"), F.col("digest").alias(f"sibling_{shift}"))
-        met = met.withColumn("sibling", sibling).join(others, ["tree", "sibling"], "left").drop("sibling")
+        met = met.withColumn("sibling", sibling).join(others.hint("merge"), ["tree", "sibling"], "left").drop("sibling")
     found = F.array(*[f"sibling_{shift}" for shift in range(1, arity)])
     joined = lambda some: F.aggregate(F.filter(some, lambda d: d.isNotNull()), F.lit(bytearray()), lambda a, d: F.concat(a, d))
     return (
@@ -76,11 +88,11 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 
 def _ascend(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
     """All levels of the trees with each node's siblings, and one root node per tree."""
-    nodes = freeze(leaves)
+    nodes = _written(leaves)
     widest = nodes.agg(F.max("nodes")).first()[0] or 0
     levels = []
     while widest > 1 or not levels:
-        levels.append(freeze(_with_siblings(nodes, arity)))
+        levels.append(_written(_with_siblings(nodes, arity)))
         parent = F.when(F.col("nodes") > 1, _combined("digest", "after")).otherwise(F.col("digest"))
         nodes = levels[-1].where(F.col("number") % arity == 0).select(
             "tree", F.floor(F.col("number") / arity).alias("number"), F.ceil(F.col("nodes") / arity).alias("nodes"), parent.alias("digest"))
@@ -89,15 +101,20 @@ def _ascend(leaves: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _descend(levels: list[DataFrame], proofs: DataFrame, arity: int) -> DataFrame:
-    """Hand the proofs of the trees' roots (``tree``, ``proof``, ``subroot``) down to the leaves."""
+    """Hand the proofs of the trees' roots (``tree``, ``proof``) down to the leaves, one join a level.
+
+    Proofs of the levels above the leaves, together no more than these, are written in between, so that no plan grows long.
+    """
     proofs = proofs.withColumn("parent", F.lit(0).cast("long"))
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         step = F.when(F.col("nodes") > 1, F.array(F.struct("before", "after"))).otherwise(F.array().cast("array<struct<before:binary,after:binary>>"))
         proofs = (
-            level.withColumn("parent", F.floor(F.col("number") / arity)).join(proofs, ["tree", "parent"])
+            level.withColumn("parent", F.floor(F.col("number") / arity)).join(proofs.hint("merge"), ["tree", "parent"])
             .withColumn("proof", F.concat(step, "proof"))
             .drop("parent", "nodes", "digest", "before", "after").withColumnRenamed("number", "parent")
         )
+        if height:
+            proofs = _written(proofs)
     return proofs.drop("parent")
 
 
@@ -119,14 +136,14 @@ def build_manifest(rows: DataFrame, leaf: str, group: str, order: str, arity: in
     kept = rows.drop("proof", "subroot", "root")
     # A prefix keeps a null group apart from an empty one, and before it.
     tree = F.when(F.col(group).isNotNull(), F.concat(F.lit("="), F.col(group).cast("string"))).otherwise("")
-    leaves = kept.select(tree.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct(*kept.columns).alias("row"))
+    leaves = _written(kept.select(tree.alias("tree"), F.col(order).alias("order"), F.col(leaf).alias("digest"), F.struct(*kept.columns).alias("row")))
     levels, subroots = _ascend(_numbered(leaves, ["order", "digest"]).drop("order"), arity)
-    subroots = freeze(subroots.select("tree", "digest"))
+    subroots = _written(subroots.select("tree", "digest"))
     tops, roots = _ascend(_numbered(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"]), arity)
     root = roots.first()
     start = roots.select("tree", F.array().cast("array<struct<before:binary,after:binary>>").alias("proof"))
-    upper = _descend(tops, start, arity).drop("tree").withColumnRenamed("group", "tree").join(
-        subroots.withColumnRenamed("digest", "subroot"), "tree")
+    upper = _written(_descend(tops, start, arity).select(F.col("group").alias("tree"), "proof").join(
+        subroots.withColumnRenamed("digest", "subroot"), "tree"))
     return _descend(levels, upper, arity).select("row.*", "proof", "subroot", F.lit(root and root.digest).cast("binary").alias("root"))
 
 
