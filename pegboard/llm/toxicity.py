@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pegboard.llm.linear import Entries, FeatureIndex, LinearModel, document_frequencies, fit
 from pegboard.llm.words import mix, text_pieces, word_hashes, word_spans
+from pegboard.session import freeze
 
 #: Most labelled rows that the voters and the classifier are learnt from.
 LABELLED_ROWS = 16_000
@@ -39,12 +40,41 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate(kinds), np.concatenate(rows)
 
 
-def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest feature hashes of each text under three permutations, which copies share."""
     for batch in batches:
-        for first, last, data, offsets in text_pieces(batch.column(1)):
+        for first, last, data, offsets in text_pieces(batch.column("text")):
             hashes, row = _features(data, offsets)
-            lists = [np.unique(hashes[row == k]).view(np.int64) for k in range(last - first)]
-            yield pa.record_batch([batch.column(0).slice(first, last - first), pa.array(lists, pa.list_(pa.int64()))], names=["target", "features"])
+            lowest = np.full((3, last - first), np.uint64(2**64 - 1))
+            for k in range(3):
+                np.minimum.at(lowest[k], row, mix(hashes ^ np.uint64(k + 1)))
+            yield pa.record_batch([*batch.slice(first, last - first).columns, pa.array(list(lowest.T.view(np.int64)), pa.list_(pa.int64()))],
+                                  names=[*batch.schema.names, "signature"])
+
+
+def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many toxic texts and other texts of a batch have each feature."""
+    for batch in batches:
+        target = batch.column("target").to_numpy()
+        for first, last, data, offsets in text_pieces(batch.column("text")):
+            hashes, row = _features(data, offsets)
+            order = np.lexsort((hashes, row))
+            hashes, row = hashes[order], row[order]
+            fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(row)]
+            found, toxic, other = document_frequencies(hashes[fresh], row[fresh], target[first:last])
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(toxic), pa.array(other.astype(float))], names=["feature", "toxic", "other"])
+
+
+def _known_features(index: FeatureIndex):
+    """Columns of the chosen features that each text has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_pieces(batch.column("text")):
+                entries = index.entries(*_features(data, offsets), last - first)
+                ends = np.searchsorted(entries.row, np.arange(last - first + 1)).astype(np.int32)
+                yield pa.record_batch([batch.column("target").slice(first, last - first), pa.ListArray.from_arrays(ends, entries.column.astype(np.int64))],
+                                      names=["target", "columns"])
+    return run
 
 
 def label_posterior(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> np.ndarray:
@@ -67,27 +97,14 @@ def label_posterior(votes: np.ndarray, start: np.ndarray, rounds: int = 15) -> n
     return posterior
 
 
-def train(features: list[np.ndarray], target: np.ndarray) -> tuple[FeatureIndex, LinearModel]:
-    """Mine voters from labelled rows, model them, and fit the classifier on the posterior labels.
-
-    Of rows whose smallest feature hashes under three permutations agree, as those of copies do, one counts:
-    else the words of a toxic text with many copies would all look toxic.
-    """
-    lowest = [[mix(f.view(np.uint64) ^ np.uint64(k)).min() if len(f) else 0 for k in (1, 2, 3)] for f in features]
-    _, single = np.unique(np.array(lowest, dtype=np.uint64).reshape(-1, 3), axis=0, return_index=True)
-    features, target = [features[k] for k in single], target[single]
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    hashes = np.concatenate(features).view(np.uint64) if features else np.zeros(0, np.uint64)
-    found, toxic, other = document_frequencies(hashes, row, target)
-    ratio = (toxic + 0.5) / (target.sum() + 1) / ((other + 0.5) / (len(target) - target.sum() + 1))
-    index = FeatureIndex(found[(toxic >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)])
-    entries = index.entries(hashes, row, len(features))
+def train(index: FeatureIndex, entries: Entries, target: np.ndarray) -> LinearModel:
+    """Let the chosen features vote on each labelled row, model the voters, and fit the classifier on the posterior labels."""
     if not entries.columns:
-        return index, fit(Entries(*[np.zeros(0, int)] * 2, np.zeros(0), len(target), 0), target)
+        return fit(Entries(*[np.zeros(0, int)] * 2, np.zeros(0), len(target), 0), target)
     voter = (index.hashes & np.uint64(3)) * np.uint64(VOTERS) + (mix(index.hashes) % np.uint64(VOTERS))
-    votes = np.zeros((len(features), 4 * VOTERS))
+    votes = np.zeros((len(target), 4 * VOTERS))
     votes[entries.row, voter[entries.column].astype(int)] = 1
-    return index, fit(entries, label_posterior(votes, target))
+    return fit(entries, label_posterior(votes, target))
 
 
 def _score(index: FeatureIndex, model: LinearModel):
@@ -103,20 +120,34 @@ def _score(index: FeatureIndex, model: LinearModel):
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column) -> tuple[FeatureIndex, LinearModel]:
     """Learn from at most LABELLED_ROWS rows of ``labels`` (``doc_id``, ``toxic``) where ``training`` holds.
 
-    The rows are those with the smallest hash of their id. Rows without id or label are left out. Without
-    any labelled row, every text gets the same low score.
+    The rows are those with the smallest hash of their id. Rows without id or label are left out, and of rows with
+    the same words one counts. Spark counts the features of these rows; the driver receives only those that tell toxic texts
+    from others. Without any labelled row, every text gets the same low score.
     """
     chosen = (
         labels.where(training & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
         .groupBy("doc_id").agg(F.max("toxic").cast("double").alias("target"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
     )
-    sample = (
+    labelled = (
         documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-        .select("target", "text").mapInArrow(_distinct_features, "target double, features array<long>").toArrow()
+        .select("target", "text").mapInArrow(_signatures, "target double, text string, signature array<long>")
+    )
+    # Else the words of a toxic text with many copies would all look toxic.
+    single = freeze(labelled.groupBy("signature").agg(F.max(F.struct("target", "text")).alias("row")).select("row.*"))
+    rows, toxic_rows = single.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    ratio = (F.col("toxic") + 0.5) / (toxic_rows + 1) / ((F.col("other") + 0.5) / (rows - toxic_rows + 1))
+    telling = (
+        single.mapInArrow(_feature_counts, "feature long, toxic double, other double")
+        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+        .where((F.col("toxic") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).select("feature").toArrow()
     )
-    features = [x.values.to_numpy() for x in sample["features"]]
-    return train(features, sample["target"].to_numpy().astype(float))
+    index = FeatureIndex(telling["feature"].to_numpy().view(np.uint64))
+    known = single.mapInArrow(_known_features(index), "target double, columns array<long>").toArrow()
+    target, columns = known["target"].to_numpy().astype(float), known["columns"].combine_chunks()
+    row = np.repeat(np.arange(len(target)), columns.value_lengths().to_numpy(zero_copy_only=False))
+    column = columns.flatten().to_numpy()
+    return index, train(index, Entries(row, column, np.ones(len(row)), len(target), len(index.hashes)), target)
 
 
 def score_toxicity(documents: DataFrame, model: tuple[FeatureIndex, LinearModel]) -> DataFrame:
