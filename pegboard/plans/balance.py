@@ -20,7 +20,6 @@ from pegboard.functions import (
     clean_material_code,
     first_non_null,
     fround,
-    hash_id,
     is_packaging,
     utc_date,
 )
@@ -78,8 +77,8 @@ def stock_reset(t: Tables) -> DataFrame:
     snap = F.coalesce(F.col("__extracted"), utc_date("__last_upload"))
     mats = t.materials.select("bom_update", "main_group")
     return grouped.join(mats, "bom_update", "left").select(
-        F.concat(F.lit("STK_"), hash_id(F.col("bom_update"), snap.cast("string")))
-        .alias("stock_id"),
+        # The code as stored: codes that differ in spaces or case are stocks of their own.
+        F.concat(F.lit("STK_"), F.md5(F.concat_ws("|", "bom_update", snap.cast("string")))).alias("stock_id"),
         "bom_update",
         "inventory_qty",
         snap.alias("snapshot_date"),
@@ -97,8 +96,7 @@ def stock_reset_checked(t: Tables) -> DataFrame:
 
 
 STOCK_RESET_SQL = """
-SELECT 'STK_' || md5(coalesce(trim(upper(bom_update), ' '), 'MISSING') || '|' ||
-                     coalesce(trim(upper(CAST(snapshot_date AS VARCHAR)), ' '), 'MISSING')) AS stock_id,
+SELECT 'STK_' || md5(bom_update || '|' || CAST(snapshot_date AS VARCHAR)) AS stock_id,
        bom_update, inventory_qty, snapshot_date,
        CASE WHEN lower(trim(main_group, ' ')) = 'bao bì' THEN 'PRIVATE' ELSE 'PUBLIC' END AS fulfillment_mode
 FROM (

@@ -11,7 +11,6 @@ from pegboard import jobs
 from pegboard.functions import unit_code
 from pegboard.operators.fifo import running_intervals
 from pegboard.plans import monitor, status
-from pegboard.sources.releases import Releases
 from pegboard.sources.tables import Tables
 from pegboard.streaming import queues
 
@@ -40,8 +39,8 @@ def test_drained_reports_are_marked(spark, data_root, in_parts, tmp_path):
     assert "PENDING" not in expected.values()
     for _ in range(2):
         queues.drain_status_queue(spark, in_parts, "status_logs.parquet", t.prod_orders, str(tmp_path))
-        marked = Releases(spark, f"{tmp_path}/results").read("status_logs")
-        assert marked.columns == t.status_logs.columns and {r.log_id: r.validation_status for r in marked.collect()} == expected
+        marked = queues.processed_reports(spark, str(tmp_path))
+        assert set(marked.columns) == set(t.status_logs.columns) and {r.log_id: r.validation_status for r in marked.collect()} == expected
 
 
 def test_units(spark):
