@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegboard.plans import (
-    audits, balance, coverage, demand, execute, history, masters, monitor, nightly, order_uploads, orders, procure,
-    requisitions, status, uploads,
+    audits, balance, cancel, coverage, demand, documents, execute, history, issuance_audits, masters, monitor, nightly,
+    order_uploads, orders, procure, requisitions, status, uploads, worklist,
 )
 from pegboard.session import freeze, work_folder
 from pegboard.streaming import queues
@@ -92,6 +92,48 @@ def shortage_method_status(spark: SparkSession, base: str) -> DataFrame:
     return coverage.shortage_method_status(balance.BalanceRun(_t(spark, base)).ledger())
 
 
+def sourcing_worklist(spark: SparkSession, base: str) -> DataFrame:
+    """The buyers' worklist: shortages with the buyer's decisions, else the system's suggestions."""
+    t = _t(spark, base)
+    return worklist.sourcing_worklist(t, balance.BalanceRun(t).draft)
+
+
+def order_readiness(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the materials of each production order are covered and arrive in time."""
+    return worklist.order_readiness(balance.BalanceRun(_t(spark, base)))
+
+
+# --- issued material --------------------------------------------------------
+
+def issuance_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Issued material against what its customer order requires in full, to find wrong bookings."""
+    return issuance_audits.issuance_attribution(_t(spark, base))
+
+
+def issuance_consistency(spark: SparkSession, base: str) -> DataFrame:
+    """Issued material that demand planning misses or counts several times."""
+    t = _t(spark, base)
+    return issuance_audits.issuance_consistency(t, demand.demand_lines(t))
+
+
+# --- purchase documents -----------------------------------------------------
+
+def decision_merge_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether buyers' decisions reached the requisitions; one row per check."""
+    t = _t(spark, base)
+    return requisitions.decision_merge_audit(t.purchase_decisions, t.requisitions)
+
+
+def cancellation_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What is on order for customer orders with cancelled production."""
+    return cancel.cancellation_impact(_t(spark, base))
+
+
+def po_document_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Totals of all purchase-order documents, whichever way they came in."""
+    return documents.po_document_totals(_t(spark, base))
+
+
 # --- order views ------------------------------------------------------------
 
 def ghost_by_vpo(spark: SparkSession, base: str) -> DataFrame:

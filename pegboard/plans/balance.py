@@ -48,7 +48,8 @@ def _po_qty(prefix: str = "") -> F.Column:
     )
 
 
-def _po_date(prefix: str = "") -> F.Column:
+def line_date(prefix: str = "") -> F.Column:
+    """When a purchase line arrives, by the latest news."""
     return first_non_null(
         f"{prefix}actual_arrival_date", f"{prefix}current_eta",
         f"{prefix}agreed_delivery_date", f"{prefix}final_requested_delivery_date",
@@ -140,7 +141,7 @@ def supply_stack(t: Tables, stock: DataFrame | None = None) -> DataFrame:
         F.col("po_line_id").alias("unified_id"),
         "bom_update",
         _po_qty().alias("qty_available"),
-        _po_date().alias("supply_date"),
+        line_date().alias("supply_date"),
     )
     # The last count date is a one-row aggregate: a broadcast of fixed size.
     po = po.crossJoin(F.broadcast(last_count)).filter(
@@ -259,16 +260,18 @@ WHERE d.fulfillment_mode = 'PUBLIC' AND d.gross_demand_qty - coalesce(a.alloc, 0
 """
 
 
-def private_supply(t: Tables) -> DataFrame:
-    """Purchase supply already bought for each (customer order, material)."""
+def existing_private_supply(t: Tables) -> DataFrame:
+    """Order-specific purchase lines in force, keyed by customer order and material."""
     return t.po_lines.filter(
         (F.col("fulfillment_mode") == "PRIVATE")
         & F.col("is_active")
         & (F.col("status") != "CANCELLED")
-    ).groupBy(
-        F.coalesce(F.col("vpo"), F.lit("")).alias("__vpo_key"),
-        F.coalesce(F.col("bom_update"), F.lit("")).alias("__bom_key"),
-    ).agg(F.sum(_po_qty()).alias("existing_supply_qty"))
+    ).withColumns({"__vpo_key": F.coalesce("vpo", F.lit("")), "__bom_key": F.coalesce("bom_update", F.lit(""))})
+
+
+def private_supply(t: Tables) -> DataFrame:
+    """Purchase supply already bought for each (customer order, material)."""
+    return existing_private_supply(t).groupBy("__vpo_key", "__bom_key").agg(F.sum(_po_qty()).alias("existing_supply_qty"))
 
 
 def private_shortage(t: Tables, demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:

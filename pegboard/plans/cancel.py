@@ -29,6 +29,7 @@ from pegboard.functions import fround
 from pegboard.operators.dedup import keep_first
 from pegboard.plans.demand import CLOSED_STATES
 from pegboard.session import freeze
+from pegboard.sources.tables import Tables
 
 # Reasons a cancellation may give.
 CANCEL_REASONS = (
@@ -183,3 +184,45 @@ def apply_cancellations(prod_orders: DataFrame, verdicts: DataFrame, now: dt.dat
         "updated_at": ts,
     }
     return j.select(*[upd(c, changes[c]) if c in changes else F.col(c) for c in prod_orders.columns])
+
+
+def cancellation_impact(t: Tables) -> DataFrame:
+    """Per customer order with cancelled production, what is on order for it: fit for others or not, and not yet ordered.
+
+    Order-specific (PRIVATE) lines become dead stock; all others can serve other customer orders.
+    """
+    active = t.prod_orders.where("valid_to_ts IS NULL")
+    cancelled = F.col("data_state") == "CANCELLED"
+    count_ids = lambda condition: F.count_distinct(F.when(condition, F.col("production_order_id")))
+    orders = active.groupBy("vpo").agg(
+        count_ids(cancelled).alias("cancelled_orders"),
+        count_ids(~F.col("data_state").isin(*CLOSED_STATES)).alias("live_orders"),
+    ).where("cancelled_orders > 0")
+    private = F.coalesce(F.col("fulfillment_mode") == "PRIVATE", F.lit(False))
+    lines = t.po_lines.where("is_active AND status <> 'CANCELLED'").withColumn(
+        "qty", F.coalesce("actual_received_qty", "loaded_qty", "confirmed_qty", "order_qty")
+    ).groupBy("vpo").agg(
+        F.count_if(private).alias("dead_lines"), F.sum(F.when(private, F.col("qty"))).alias("dead_qty"),
+        F.count_if(~private).alias("reallocatable_lines"), F.sum(F.when(~private, F.col("qty"))).alias("reallocatable_qty"))
+    wanted = t.requisitions.where("consolidation_status = 'OPEN'").groupBy("vpo").agg(
+        F.count("*").alias("open_requisitions"), F.sum("qty_approved").alias("open_requisition_qty"))
+    return orders.join(lines, "vpo", "left").join(wanted, "vpo", "left").na.fill(0)
+
+
+CANCELLATION_IMPACT_QUERY_SQL = """
+WITH o AS (
+  SELECT vpo, count(DISTINCT production_order_id) FILTER (WHERE data_state = 'CANCELLED') AS cancelled_orders,
+         count(DISTINCT production_order_id) FILTER (WHERE data_state NOT IN ('CANCELLED', 'COMPLETED')) AS live_orders
+  FROM prod_orders WHERE valid_to_ts IS NULL GROUP BY vpo),
+l AS (SELECT vpo, fulfillment_mode, coalesce(actual_received_qty, loaded_qty, confirmed_qty, order_qty) AS qty
+      FROM po_lines WHERE is_active AND status <> 'CANCELLED'),
+r AS (SELECT vpo, qty_approved AS qty FROM requisitions WHERE consolidation_status = 'OPEN')
+SELECT vpo, cancelled_orders, live_orders,
+       (SELECT count(*) FROM l WHERE l.vpo = o.vpo AND l.fulfillment_mode = 'PRIVATE') AS dead_lines,
+       (SELECT coalesce(sum(qty), 0) FROM l WHERE l.vpo = o.vpo AND l.fulfillment_mode = 'PRIVATE') AS dead_qty,
+       (SELECT count(*) FROM l WHERE l.vpo = o.vpo AND l.fulfillment_mode <> 'PRIVATE') AS reallocatable_lines,
+       (SELECT coalesce(sum(qty), 0) FROM l WHERE l.vpo = o.vpo AND l.fulfillment_mode <> 'PRIVATE') AS reallocatable_qty,
+       (SELECT count(*) FROM r WHERE r.vpo = o.vpo) AS open_requisitions,
+       (SELECT coalesce(sum(qty), 0) FROM r WHERE r.vpo = o.vpo) AS open_requisition_qty
+FROM o WHERE cancelled_orders > 0
+"""

@@ -144,6 +144,12 @@ WHERE rn = 1
 """
 
 
+def best_supplier(capacity: DataFrame) -> DataFrame:
+    """``best_supplier_id`` per material, as in ``supplier_options``, without gathering all options."""
+    offer = F.struct("unit_price", F.col("lead_time_days").isNull().alias("no_lead"), "lead_time_days", "supplier_id")
+    return capacity.filter(F.col("unit_price") > 0).groupBy("bom_update").agg(F.min(offer)["supplier_id"].alias("best_supplier_id"))
+
+
 def supplier_options(capacity: DataFrame) -> DataFrame:
     """Best supplier per material by price, then lead time (NULL last), then id,
     and the ordered list of all priced options."""

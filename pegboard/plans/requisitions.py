@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pegboard.operators.dedup import keep_first
@@ -15,6 +19,9 @@ DECISION_COLUMNS = [
     "consolidation_status",
 ]
 ACCEPTED = ("INSERTED", "UPDATED")
+DEFAULT_NOW = dt.datetime(2026, 12, 31, tzinfo=dt.timezone.utc)
+# A decision that waits longer than this is stuck.
+LONGEST_WAIT = dt.timedelta(minutes=30)
 
 
 def decision_outcomes(decisions: DataFrame, suppliers: DataFrame, requisitions: DataFrame) -> DataFrame:
@@ -65,6 +72,46 @@ def close_decisions(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
     }).select(*dict.fromkeys([*decisions.columns, "error_reason"]))
 
 
+def rule_report(rules: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """One row per rule: how many rows it ``checked`` and how many broke it, also where there was none to check.
+
+    A rule is the rows it applies to and the condition that breaks it; a condition that is NULL doesn't.
+    """
+    rows = [checked.agg(F.count("*").alias("checked"), F.count_if(broken).alias("violations"))
+            .select(F.lit(name).alias("check_name"), "checked", "violations") for name, (checked, broken) in rules.items()]
+    return reduce(DataFrame.unionByName, rows).withColumn("status", F.when(F.col("violations") > 0, "FAIL").otherwise("PASS"))
+
+
+def decision_merge_audit(decisions: DataFrame, requisitions: DataFrame, as_of: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Whether buyers' decisions reached the requisitions completely and unchanged, and none is stuck in the queue."""
+    done = decisions.where("validation_status = 'PROCESSED'")
+    held = requisitions.groupBy("requisition_id").agg(F.max_by("qty_approved", "updated_at").alias("qty_approved"), F.lit(True).alias("held"))
+    last = keep_first(done, ["requisition_id"], [F.col("updated_at").desc(), F.col("decision_id").desc()])
+    return rule_report({
+        "NEGATIVE_QTY": (decisions, F.col("qty_to_approve") < 0),
+        "STUCK_PENDING": (decisions.where("validation_status = 'PENDING'"), F.col("updated_at") < F.lit(as_of - LONGEST_WAIT)),
+        "NOT_MERGED": (done.join(held, "requisition_id", "left"), F.col("held").isNull()),
+        "QTY_CHANGED": (last.join(held, "requisition_id"), ~F.coalesce(F.col("qty_to_approve") == F.col("qty_approved"), F.lit(False))),
+    })
+
+
+DECISION_MERGE_AUDIT_QUERY_SQL = """
+SELECT *, CASE WHEN violations > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM (
+  SELECT 'NEGATIVE_QTY' AS check_name, count(*) AS checked, count(*) FILTER (WHERE qty_to_approve < 0) AS violations FROM purchase_decisions
+  UNION ALL
+  SELECT 'STUCK_PENDING', count(*), count(*) FILTER (WHERE updated_at < TIMESTAMPTZ '2026-12-30 23:30:00+00')
+  FROM purchase_decisions WHERE validation_status = 'PENDING'
+  UNION ALL
+  SELECT 'NOT_MERGED', count(*), count(*) FILTER (WHERE requisition_id NOT IN (SELECT requisition_id FROM requisitions))
+  FROM purchase_decisions WHERE validation_status = 'PROCESSED'
+  UNION ALL
+  SELECT 'QTY_CHANGED', count(*), count(*) FILTER (WHERE (d.qty_to_approve = r.qty_approved) IS NOT TRUE)
+  FROM (SELECT * FROM purchase_decisions WHERE validation_status = 'PROCESSED'
+        QUALIFY row_number() OVER (PARTITION BY requisition_id ORDER BY updated_at DESC, decision_id DESC) = 1) d
+  JOIN (SELECT requisition_id, arg_max(qty_approved, updated_at) AS qty_approved FROM requisitions GROUP BY ALL) r USING (requisition_id))
+"""
+
 PURCHASE_DECISION_MERGE_QUERY_SQL = """
 SELECT requisition_id, decision_id, verdict, demand_id, supplier_id, bom_update, vpo, fulfillment_mode,
        qty_to_approve AS qty_approved, final_unit_price, requested_delivery_date, date_code, pic,

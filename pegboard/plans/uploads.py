@@ -254,7 +254,7 @@ def resurrect_lines(staging: DataFrame, materials: DataFrame, order_boms: DataFr
     )
 
 
-def _repair_order(active: DataFrame) -> list[Column]:
+def repair_order(active: DataFrame) -> list[Column]:
     others = [c for c in active.columns if c not in (
         "production_order_id", "bom_update", "valid_from_ts", "updated_at", "bom_order_list_final_id"
     )]
@@ -271,7 +271,7 @@ def _numbered_active(order_boms: DataFrame) -> DataFrame:
     large share of all lines is still spread over many tasks.
     """
     active = order_boms.filter(F.col("valid_to_ts").isNull())
-    return number_within(active, ["production_order_id", "bom_update"], _repair_order(active), name="__rn")
+    return number_within(active, ["production_order_id", "bom_update"], repair_order(active), name="__rn")
 
 
 def dedup_repair_plan(order_boms: DataFrame) -> DataFrame:

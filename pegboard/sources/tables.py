@@ -20,6 +20,7 @@ TABLE_NAMES = (
     "order_uploads",
     "requisitions",
     "purchase_decisions",
+    "po_intake",
 )
 
 

@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "materials", "suppliers", "supplier_quotes", "prod_orders", "order_boms",
     "line_uploads", "status_logs", "external_status", "stock_counts", "po_lines",
-    "supplier_feedback", "issuance", "order_uploads", "requisitions", "purchase_decisions",
+    "supplier_feedback", "issuance", "order_uploads", "requisitions", "purchase_decisions", "po_intake",
 )
 
 

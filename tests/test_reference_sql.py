@@ -52,7 +52,8 @@ ODD_CHECKED = [
     "supplier_feedback_apply", "discrepancy_classify", "aggregated_sourcing_feed", "lrm_explode",
     "stock_reset", "order_latest_version", "duplicate_audit", "bom_dedup_repair",
     "coverage_by_group", "shortage_method_status", "purchase_decision_merge", "cart_issue_handover",
-    "order_upload_apply", "supplier_delivery_performance",
+    "order_upload_apply", "supplier_delivery_performance", "sourcing_worklist", "order_readiness", "issuance_attribution",
+    "issuance_consistency", "decision_merge_audit", "cancellation_impact", "po_document_totals", "supply_stack",
 ]
 
 
