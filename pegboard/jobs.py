@@ -34,8 +34,11 @@ def demand_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def issuance_replace(spark: SparkSession, base: str) -> DataFrame:
-    """Issued-material state: latest synced row per issuance key."""
-    return demand.issued_state(_t(spark, base))
+    """Issued-material state after each source's rows were replaced: latest synced row per issuance key."""
+    t, releases = _t(spark, base), Releases(spark, work_folder(spark, "issuance"))
+    demand.replace_issuance(t, releases)
+    state = releases.read("issuance")
+    return demand.issued_state(t) if state is None else state
 
 
 # --- balancing --------------------------------------------------------------
@@ -350,6 +353,12 @@ def cart_issue_handover(spark: SparkSession, base: str) -> DataFrame:
 
 # --- uploads ----------------------------------------------------------------
 
+def order_draft(spark: SparkSession, base: str) -> DataFrame:
+    """The planners' uploaded orders, completed from the status sheet."""
+    t = _t(spark, base)
+    return order_uploads.order_drafts(t.order_uploads, t.external_status)
+
+
 def order_upload_apply(spark: SparkSession, base: str) -> DataFrame:
     """Order versions made from the uploaded orders, released with the changed order table."""
     t = _t(spark, base)

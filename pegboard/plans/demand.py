@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from pegboard.functions import bq_greatest
 from pegboard.operators.dedup import keep_first
 from pegboard.plans.sqltext import chain
+from pegboard.session import freeze
+from pegboard.sources.releases import Releases
 from pegboard.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 DEFAULT_ISSUANCE_GROUPS = ("Chì",)
+# Warehouse systems that issued material is read from.
+ISSUANCE_SOURCES = ("S1", "S2")
 OPEN_STATES = ("RELEASED", "PARTIALLY_RELEASED", "PROCESSING")
 CLOSED_STATES = ("COMPLETED", "CANCELLED")
 # Orders whose due date lies further back than this are treated as dead.
@@ -46,6 +50,19 @@ def issued_state(t: Tables) -> DataFrame:
     )
 
 
+def replace_issuance(t: Tables, releases: Releases, sources: Sequence[str] = ISSUANCE_SOURCES) -> DataFrame:
+    """Replace the released ``issuance`` of every source that delivered rows; return a report per source.
+
+    Each source is a part of its own. One that delivered nothing keeps its part as it was and is reported with NO_DATA, so
+    an empty export never wipes what is known. Sources that aren't listed are taken as they come.
+    """
+    state = freeze(issued_state(t))
+    rows = {r.source_id: r.rows for r in state.groupBy("source_id").agg(F.count("*").alias("rows")).collect()}
+    releases.publish({}, {("issuance", str(source)): state.where(F.col("source_id").eqNullSafe(F.lit(source))) for source in rows})
+    report = [(source, rows.get(source, 0), "REPLACED" if source in rows else "NO_DATA") for source in dict.fromkeys([*sources, *rows])]
+    return t.spark.createDataFrame(report, "source_id string, rows long, status string")
+
+
 ISSUED_STATE_SQL = """
 SELECT issuance_id, bom_update, vpo, source_id, cumulative_issuance_qty,
        snapshot_date, synced_at

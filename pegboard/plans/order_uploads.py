@@ -72,6 +72,53 @@ def apply_order_versions(orders: DataFrame, versions: DataFrame) -> DataFrame:
     return old.unionByName(new.select(*[c for c in orders.columns if c in new.columns]), allowMissingColumns=True)
 
 
+DRAFT_COLUMNS = [
+    "upload_id", "production_order_id", "vpo", "candidate_ids", "match_count", "due_date", "order_qty", "completion_qty", "completion_percent",
+]
+
+
+def order_drafts(uploads: DataFrame, status_rows: DataFrame) -> DataFrame:
+    """Uploaded orders completed from the status sheet: missing order ids, confirmed due dates, quantities and progress.
+
+    A row without order id takes that of the first status row (smallest ``feed_row_id``) of its customer order. All
+    candidates are listed for the planner, who may know better. Ids are compared and returned upper-cased
+    without outer spaces; blank ones match nothing.
+    """
+    key = lambda c: F.nullif(F.upper(strip_whitespace(c)), F.lit(""))
+    status = status_rows.select("feed_row_id", "confirmed_ffd", key("vpo").alias("vpo"), key("id_ref").alias("id_ref")).where("id_ref IS NOT NULL")
+    by_customer = status.where("vpo IS NOT NULL").groupBy("vpo").agg(
+        F.array_sort(F.collect_set("id_ref")).alias("__ids"), F.min(F.struct("feed_row_id", "id_ref"))["id_ref"].alias("__first"))
+    by_order = status.groupBy(F.col("id_ref").alias("production_order_id")).agg(
+        F.min(F.struct("feed_row_id", "confirmed_ffd"))["confirmed_ffd"].alias("__confirmed"))
+    rows = uploads.dropDuplicates(["upload_id"]).withColumns({
+        "vpo": key("vpo"), "order_qty": typed_quantity("finished_goods_order_qty"),
+        "completion_qty": F.coalesce(typed_quantity("completion_qty"), F.lit(0.0)),
+    }).join(by_customer, "vpo", "left").withColumn("production_order_id", F.coalesce(key("production_order_id"), "__first"))
+    return rows.join(by_order, "production_order_id", "left").withColumns({
+        "candidate_ids": F.coalesce(F.array_join("__ids", ", "), F.lit("NO MATCH")),
+        "match_count": F.coalesce(F.array_size("__ids"), F.lit(0)).cast("long"),
+        "due_date": F.coalesce("__confirmed", typed_date("request_factory_finished_date")),
+        "completion_percent": F.when(F.col("order_qty") != 0, F.col("completion_qty") / F.col("order_qty")),
+    }).select(*DRAFT_COLUMNS)
+
+
+ORDER_DRAFT_QUERY_SQL = r"""
+WITH s AS (SELECT feed_row_id, confirmed_ffd, nullif(upper(trim(vpo)), '') AS vpo, nullif(upper(trim(id_ref)), '') AS id_ref FROM external_status),
+u AS (
+  SELECT upload_id, nullif(upper(trim(vpo)), '') AS vpo, nullif(upper(trim(production_order_id)), '') AS own, trim(request_factory_finished_date) AS d,
+         try_cast(replace(trim(finished_goods_order_qty), ',', '') AS DOUBLE) AS qty,
+         coalesce(try_cast(replace(trim(completion_qty), ',', '') AS DOUBLE), 0) AS done
+  FROM (SELECT DISTINCT ON (upload_id) * FROM order_uploads)),
+c AS (SELECT vpo, string_agg(DISTINCT id_ref, ', ' ORDER BY id_ref) AS ids, count(DISTINCT id_ref) AS n, arg_min(id_ref, feed_row_id) AS first_id
+      FROM s WHERE id_ref IS NOT NULL AND vpo IS NOT NULL GROUP BY vpo),
+f AS (SELECT * FROM s WHERE id_ref IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id_ref ORDER BY feed_row_id) = 1)
+SELECT upload_id, coalesce(own, first_id) AS production_order_id, u.vpo, coalesce(ids, 'NO MATCH') AS candidate_ids, coalesce(n, 0) AS match_count,
+       coalesce(f.confirmed_ffd, try_cast(CASE WHEN regexp_matches(d, '^\d{4}-\d\d-\d\d') THEN d[1:10] END AS DATE),
+                CAST(try_strptime(d, ['%d-%b-%Y', '%d/%m/%Y']) AS DATE)) AS due_date,
+       qty AS order_qty, done AS completion_qty, done / nullif(qty, 0) AS completion_percent
+FROM u LEFT JOIN c ON u.vpo = c.vpo LEFT JOIN f ON f.id_ref = coalesce(own, first_id)
+"""
+
 ORDER_UPLOAD_APPLY_QUERY_SQL = r"""
 WITH rows AS (
   SELECT DISTINCT ON (upload_id) * FROM order_uploads

@@ -9,6 +9,8 @@ order partially released, and are promoted later once the master knows them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from pegboard.functions import (
 from pegboard.operators.dedup import keep_first
 from pegboard.operators.numbering import number_within
 from pegboard.plans.sqltext import chain
+from pegboard.session import freeze
+from pegboard.sources.releases import Releases
 from pegboard.sources.tables import Tables
 
 STAGING_COLUMNS = [
@@ -306,6 +310,33 @@ def apply_dedup_repair(order_boms: DataFrame, at) -> DataFrame:
     return history.unionByName(repaired.select(*cols))
 
 
+RECOVERY_COLUMNS = [
+    "production_order_id", "bom_update", "bom_order_list_final_id", "bom_consumption", "valid_from_ts", "expired_rows",
+]
+
+
+def lost_lines(order_boms: DataFrame, repaired_at: dt.datetime) -> DataFrame:
+    """Order lines that a repair at ``repaired_at`` left without an active row, with the row each should get back.
+
+    That is the newest of the rows which this repair expired. Lines that were inactive before it stay so. All columns
+    of the row are kept, and ``expired_rows`` counts what the repair expired of the line.
+    """
+    line = ["production_order_id", "bom_update"]
+    closed = order_boms.where(F.col("valid_to_ts") == F.lit(repaired_at))
+    lost = closed.groupBy(*line).agg(F.count("*").alias("expired_rows")).join(
+        order_boms.where("valid_to_ts IS NULL").select(*line), line, "left_anti")
+    newest = keep_first(closed, line, [F.col(c).desc() for c in ("valid_from_ts", "updated_at", "bom_order_list_final_id", "bom_consumption")])
+    return newest.join(lost, line)
+
+
+def recover_lines(order_boms: DataFrame, repaired_at: dt.datetime, releases: Releases) -> DataFrame:
+    """Append an active version of every lost line to the released table ``order_boms``, and return what was appended."""
+    part = ("order_boms", f"recovered {repaired_at.isoformat()}")
+    lost = freeze(lost_lines(order_boms, repaired_at))
+    releases.publish({}, {part: lost.withColumn("valid_to_ts", F.lit(None).cast("timestamp")).select(*order_boms.columns)})
+    return lost.select(*RECOVERY_COLUMNS)
+
+
 UPLOAD_STEPS = (
     ("line_upload_staging", LINE_UPLOAD_STAGING_SQL),
     ("bom_batch_gate", BATCH_GATE_SQL),
