@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+from pegboard.llm.words import text_pieces
 
 _ADDRESS_BITS = 20
 
@@ -24,6 +28,18 @@ class Entries:
         keep = chosen[self.row]
         return Entries((np.cumsum(chosen) - 1)[self.row[keep]], self.column[keep], self.value[keep], int(chosen.sum()), self.columns)
 
+    @classmethod
+    def of_lists(cls, lists: pa.ChunkedArray, columns: int) -> "Entries":
+        """Ones at the columns that each row lists."""
+        flat = lists.combine_chunks()
+        row = np.repeat(np.arange(len(flat)), flat.value_lengths().to_numpy(zero_copy_only=False))
+        return cls(row, flat.flatten().to_numpy(), np.ones(len(row)), len(flat), columns)
+
+    def lists(self) -> pa.ListArray:
+        """The columns of each row, which must be in order."""
+        ends = np.searchsorted(self.row, np.arange(self.rows + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, self.column.astype(np.int64))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, self.value * weights[self.column], self.rows)
 
@@ -75,8 +91,24 @@ def fit(entries: Entries, target: np.ndarray, penalty: float = 1.0, steps: int =
     return LinearModel(weights, float(bias))
 
 
-def document_frequencies(hashes: np.ndarray, row: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct features with the number of rows of class 1 and of class 0 that have them (each row's features are distinct)."""
-    found, inverse = np.unique(hashes, return_inverse=True)
-    ones = np.bincount(inverse, target[row], len(found))
-    return found, ones, np.bincount(inverse, minlength=len(found)) - ones
+def feature_counts(features: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]):
+    """Arrow function: how many texts of class 1 and of class 0 in a batch have each feature.
+
+    The batches have ``target`` and ``text``; ``features`` gives the feature hashes of some texts with the text of each.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            target = batch.column("target").to_numpy()
+            for first, last, data, offsets in text_pieces(batch.column("text")):
+                hashes, row = features(data, offsets)
+                order = np.lexsort((hashes, row))
+                hashes, row = hashes[order], row[order]
+                fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(row)]
+                found, inverse = np.unique(hashes[fresh], return_inverse=True)
+                ones = np.bincount(inverse, target[first:last][row[fresh]], len(found))
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(ones), pa.array(np.bincount(inverse, minlength=len(found)) - ones)],
+                                      names=["feature", "ones", "zeros"])
+    return run
+
+
+FEATURE_COUNTS = "feature long, ones double, zeros double"

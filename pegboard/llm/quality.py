@@ -11,17 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegboard.llm.linear import Entries, FeatureIndex, LinearModel, document_frequencies, fit, sigmoid
+from pegboard.llm.linear import FEATURE_COUNTS, Entries, FeatureIndex, LinearModel, feature_counts, fit, sigmoid
 from pegboard.llm.words import mix, text_pieces, word_hashes, word_spans
+from pegboard.session import freeze, work_folder
 
-#: Most labelled rows, and most rows without label, that the views are fitted on.
+#: Most labelled rows that the views are fitted on.
 LABELLED_ROWS = 12_000
-OTHER_ROWS = 6_000
-#: Most features of the text view: words and word endings that tell the classes apart best.
+#: Most features of the text view: words and word endings that tell the classes apart best, and that so many labelled texts have.
 TEXT_FEATURES = 4096
-#: Rounds of exchange, and the share of the unlabelled rows that each view passes on in a round.
+LEAST_TEXTS = 4
+#: Rounds of exchange, and how many texts each view passes on in a round, the surest of all that have no label.
 ROUNDS = 3
-SHARE = 0.1
+PASSED_ON = 1000
 #: Bytes of a word's ending.
 ENDING = 2
 #: Columns of the page view that hold hashed language and source.
@@ -72,15 +73,22 @@ _CUTS = [(5, 3, 1, 2, .6, .06, .01, .45), (6, 4, 2, 3, .7, .15, .03, .6), (7, 5,
 PAGE_COLUMNS = 8 * (1 + len(_CUTS)) + NAMES
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct text features and page measures of each row."""
-    for batch in batches:
-        for first, last, data, offsets in text_pieces(batch.column(3)):
-            names = list(zip(*(batch.column(k).slice(first, last - first).to_pylist() for k in (1, 2))))
-            views = _views(data, offsets, names)
-            lists = [np.unique(views.hashes[views.row == k]).view(np.int64) for k in range(last - first)]
-            yield pa.record_batch([batch.column(0).slice(first, last - first), pa.array(lists, pa.list_(pa.int64())),
-                                   pa.array(list(views.page), pa.list_(pa.float64()))], names=["target", "features", "page"])
+def _text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    views = _views(data, offsets, [()] * (len(offsets) - 1))
+    return views.hashes, views.row
+
+
+def _known_views(index: FeatureIndex):
+    """Arrow function: which chosen text features each row has, and its page measures; other columns come first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_pieces(batch.column("text")):
+                piece = batch.slice(first, last - first)
+                views = _views(data, offsets, list(zip(piece.column("lang").to_pylist(), piece.column("source").to_pylist())))
+                known = index.entries(views.hashes, views.row, last - first).lists()
+                yield pa.record_batch([piece.column("target"), known, pa.array(list(views.page.astype(np.float32)), pa.list_(pa.float32()))],
+                                      names=["target", "words", "page"])
+    return run
 
 
 def _dense(page: np.ndarray) -> Entries:
@@ -88,12 +96,28 @@ def _dense(page: np.ndarray) -> Entries:
     return Entries(row, column, page[row, column], *page.shape)
 
 
+def _entries(views: pa.Table | pa.RecordBatch, features: int) -> list[Entries]:
+    """Both views of some rows."""
+    table = views if isinstance(views, pa.Table) else pa.Table.from_batches([views])
+    page = table["page"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, PAGE_COLUMNS)
+    return [Entries.of_lists(table["words"], features), _dense(page.astype(float))]
+
+
+def _row_scores(models: list[LinearModel], features: int):
+    """Arrow function: what each view makes of a row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = [m.score(e) for m, e in zip(models, _entries(batch, features))]
+            yield pa.record_batch([batch.column("digest"), *map(pa.array, scores)], names=["digest", "text_score", "page_score"])
+    return run
+
+
 @dataclass
 class CoTrained:
     """Both fitted views with the slope and level that calibrate them."""
 
     index: FeatureIndex
-    models: tuple[LinearModel, LinearModel]
+    models: list[LinearModel]
     calibration: list[tuple[float, float]]
 
     def scores(self, views: Views) -> list[np.ndarray]:
@@ -103,59 +127,69 @@ class CoTrained:
         return [sigmoid(odds[0]), sigmoid(odds[1]), sigmoid((odds[0] + odds[1]) / 2)]
 
 
-def co_train(views: Views, target: np.ndarray) -> CoTrained:
-    """Fit both views; ``target`` is 0 or 1, or below 0 for rows without label.
+def _surest(scored: DataFrame, view: str, good: int, bad: int) -> DataFrame:
+    """The texts that a view is surest of, so many of each class; of equal texts one counts."""
+    texts = scored.groupBy("digest").agg(F.min(view).alias("score"))
+    return texts.where("score > 0.5").orderBy(F.desc("score"), "digest").limit(good).union(
+        texts.where("score < 0.5").orderBy("score", "digest").limit(bad))
+
 
-    In every round each view marks the unlabelled rows it is surest of, and the other view learns from
-    those marks as well. A fifth of the labelled rows stays out of the fit to calibrate the views.
+def co_train(base: pa.Table, others: DataFrame, features: int) -> list[LinearModel]:
+    """Fit both views on labelled rows (``target``, ``words``, ``page``) and on what they learn from each other.
+
+    In every round each view scores all the ``others``, which have no label, and passes on the PASSED_ON texts that it is
+    surest of, in the proportion of the labelled classes. The other view learns from those scores as well.
     """
-    labelled = target >= 0
-    fold = np.cumsum(labelled) % 5 == 0
-    base, check = labelled & ~fold, labelled & fold
-    found, good, bad = document_frequencies(views.hashes[base[views.row]], (np.cumsum(base) - 1)[views.row[base[views.row]]], target[base])
-    rate = np.log((good + 1) / (target[base].sum() + 2)) - np.log((bad + 1) / ((1 - target[base]).sum() + 2))
-    worth = np.abs(rate) * np.sqrt(good + bad) * (good + bad >= 4)
-    index = FeatureIndex(found[np.argsort(-worth, kind="stable")[:TEXT_FEATURES]])
-    entries = [index.entries(views.hashes, views.row, len(target)), _dense(views.page)]
-    marks = [np.where(base, target, -1.0) for _ in entries]
-    models = [fit(e.take(base), target[base]) for e in entries]
-    count = int(SHARE * (~labelled).sum())
-    for _ in range(ROUNDS if count else 0):
-        scores = [m.score(e) for m, e in zip(models, entries)]
-        for k, score in enumerate(scores):
-            other = marks[1 - k]
-            free = np.flatnonzero(~labelled & (other < 0))
-            surest = free[np.argsort(-np.abs(score[free] - 0.5), kind="stable")[:count]]
-            other[surest] = score[surest]
-        models = [fit(e.take(m >= 0), m[m >= 0]) for e, m in zip(entries, marks)]
-    calibration = []
-    for e, m in zip(entries, models):
-        odds = e.take(check).times(m.weights) + m.bias
-        line = fit(Entries(np.arange(len(odds)), np.zeros(len(odds), int), odds, len(odds), 1), target[check])
-        calibration.append((float(line.weights[0]), line.bias) if len(odds) >= 50 else (1.0, 0.0))
-    return CoTrained(index, (models[0], models[1]), calibration)
+    target = base["target"].to_numpy().astype(float)
+    known = [base, base]
+    models = [fit(e, target) for e in _entries(base, features)]
+    good = round(PASSED_ON * float(target.mean())) if len(target) else 0
+    for _ in range(ROUNDS if len(target) else 0):
+        scored = freeze(others.mapInArrow(_row_scores(models, features), "digest long, text_score double, page_score double"))
+        for k, view in enumerate(("text_score", "page_score")):
+            # At most PASSED_ON rows.
+            chosen = F.broadcast(_surest(scored, view, good, PASSED_ON - good))
+            marked = others.join(chosen, "digest").groupBy("digest").agg(
+                F.first("score").alias("target"), F.first("words").alias("words"), F.first("page").alias("page")).drop("digest").toArrow()
+            known[1 - k] = pa.concat_tables([known[1 - k], marked.cast(base.schema)])
+        models = [fit(_entries(rows, features)[k], rows["target"].to_numpy().astype(float)) for k, rows in enumerate(known)]
+    return models
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, training: Column) -> CoTrained:
-    """Learn from at most LABELLED_ROWS labels (``doc_id``, ``quality``) where ``training`` holds, and OTHER_ROWS other texts.
+    """Learn from at most LABELLED_ROWS labels (``doc_id``, ``quality``) where ``training`` holds, and from all other texts.
 
-    Both samples are the rows with the smallest hash of their id.
+    The labelled rows are those with the smallest hash of their id. A fifth of them stays out of the fit to calibrate the views.
+    Spark counts features and scores texts; the driver holds labelled and passed-on rows with their chosen features only.
+    Without any labelled row, every text gets the same score.
     """
     usable = labels.where(training & F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("double").alias("target"))
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
-    others = (
-        documents.select("doc_id").where("doc_id IS NOT NULL").join(labels.select("doc_id"), "doc_id", "left_anti")
-        .distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(OTHER_ROWS).withColumn("target", F.lit(-1.0))
-    )
-    sample = (
-        documents.select("doc_id", "lang", "source", F.col("text").cast("string").alias("text"))
-        .join(F.broadcast(chosen.union(others)), "doc_id").select("target", "lang", "source", "text")
-        .mapInArrow(_pack, "target double, features array<long>, page array<double>").toArrow()
+    chosen = F.broadcast(freeze(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)))
+    texts = documents.select("doc_id", "lang", "source", F.col("text").cast("string").alias("text"))
+    check = F.pmod(F.xxhash64(F.lit("check"), "doc_id"), F.lit(5)) == 0
+    labelled = freeze(texts.join(chosen, "doc_id").withColumn("check", check))
+    base = labelled.where("NOT check")
+    rows, good = base.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
+    total = F.col("ones") + F.col("zeros")
+    apart = F.log((F.col("ones") + 1) / (good + 2)) - F.log((F.col("zeros") + 1) / (rows - good + 2))
+    telling = (
+        base.select("target", "text").mapInArrow(feature_counts(_text_features), FEATURE_COUNTS)
+        .groupBy("feature").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros")).where(total >= LEAST_TEXTS)
+        .orderBy(F.desc(F.abs(apart) * F.sqrt(total)), "feature").limit(TEXT_FEATURES).select("feature").toArrow()
     )
-    features = [x.values.to_numpy().view(np.uint64) for x in sample["features"]]
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    page = np.array(sample["page"].to_pylist()).reshape(len(features), PAGE_COLUMNS)
-    return co_train(Views(np.concatenate([np.zeros(0, np.uint64), *features]), row, page), sample["target"].to_numpy())
+    index = FeatureIndex(telling["feature"].to_numpy().view(np.uint64))
+    viewed = lambda df: df.select("target", "lang", "source", "text").mapInArrow(_known_views(index), "target double, words array<long>, page array<float>")
+    folder = work_folder(documents.sparkSession, "quality")
+    others = texts.join(chosen, "doc_id", "left_anti").withColumn("target", F.lit(-1.0))
+    viewed(others).select(F.xxhash64("words", "page").alias("digest"), "words", "page").write.parquet(folder)
+    models = co_train(viewed(base).toArrow(), documents.sparkSession.read.parquet(folder), len(index.hashes))
+    held = viewed(labelled.where("check")).toArrow()
+    calibration = []
+    for entries, model in zip(_entries(held, len(index.hashes)), models):
+        odds = entries.times(model.weights) + model.bias
+        line = fit(Entries(np.arange(len(odds)), np.zeros(len(odds), int), odds, len(odds), 1), held["target"].to_numpy().astype(float))
+        calibration.append((float(line.weights[0]), line.bias) if len(odds) >= 50 else (1.0, 0.0))
+    return CoTrained(index, models, calibration)
 
 
 def score_quality(documents: DataFrame, model: CoTrained) -> DataFrame:

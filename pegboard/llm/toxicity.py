@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pegboard.llm.linear import Entries, FeatureIndex, LinearModel, document_frequencies, fit
+from pegboard.llm.linear import FEATURE_COUNTS, Entries, FeatureIndex, LinearModel, feature_counts, fit
 from pegboard.llm.words import mix, text_pieces, word_hashes, word_spans
 from pegboard.session import freeze
 
@@ -52,28 +52,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=[*batch.schema.names, "signature"])
 
 
-def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic texts and other texts of a batch have each feature."""
-    for batch in batches:
-        target = batch.column("target").to_numpy()
-        for first, last, data, offsets in text_pieces(batch.column("text")):
-            hashes, row = _features(data, offsets)
-            order = np.lexsort((hashes, row))
-            hashes, row = hashes[order], row[order]
-            fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(row)]
-            found, toxic, other = document_frequencies(hashes[fresh], row[fresh], target[first:last])
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(toxic), pa.array(other.astype(float))], names=["feature", "toxic", "other"])
-
-
 def _known_features(index: FeatureIndex):
     """Columns of the chosen features that each text has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text_pieces(batch.column("text")):
-                entries = index.entries(*_features(data, offsets), last - first)
-                ends = np.searchsorted(entries.row, np.arange(last - first + 1)).astype(np.int32)
-                yield pa.record_batch([batch.column("target").slice(first, last - first), pa.ListArray.from_arrays(ends, entries.column.astype(np.int64))],
-                                      names=["target", "columns"])
+                known = index.entries(*_features(data, offsets), last - first).lists()
+                yield pa.record_batch([batch.column("target").slice(first, last - first), known], names=["target", "columns"])
     return run
 
 
@@ -136,18 +121,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Column) -> t
     # Else the words of a toxic text with many copies would all look toxic.
     single = freeze(labelled.groupBy("signature").agg(F.max(F.struct("target", "text")).alias("row")).select("row.*"))
     rows, toxic_rows = single.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
-    ratio = (F.col("toxic") + 0.5) / (toxic_rows + 1) / ((F.col("other") + 0.5) / (rows - toxic_rows + 1))
+    ratio = (F.col("ones") + 0.5) / (toxic_rows + 1) / ((F.col("zeros") + 0.5) / (rows - toxic_rows + 1))
     telling = (
-        single.mapInArrow(_feature_counts, "feature long, toxic double, other double")
-        .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where((F.col("toxic") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).select("feature").toArrow()
+        single.mapInArrow(feature_counts(_features), FEATURE_COUNTS)
+        .groupBy("feature").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
+        .where((F.col("ones") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)).select("feature").toArrow()
     )
     index = FeatureIndex(telling["feature"].to_numpy().view(np.uint64))
     known = single.mapInArrow(_known_features(index), "target double, columns array<long>").toArrow()
-    target, columns = known["target"].to_numpy().astype(float), known["columns"].combine_chunks()
-    row = np.repeat(np.arange(len(target)), columns.value_lengths().to_numpy(zero_copy_only=False))
-    column = columns.flatten().to_numpy()
-    return index, train(index, Entries(row, column, np.ones(len(row)), len(target), len(index.hashes)), target)
+    target = known["target"].to_numpy().astype(float)
+    return index, train(index, Entries.of_lists(known["columns"], len(index.hashes)), target)
 
 
 def score_toxicity(documents: DataFrame, model: tuple[FeatureIndex, LinearModel]) -> DataFrame:
