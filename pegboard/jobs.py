@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pegboard.plans import (
-    audits, balance, cancel, coverage, demand, documents, execute, history, issuance_audits, masters, monitor, nightly,
-    order_uploads, orders, procure, requisitions, status, uploads, worklist,
+    audits, balance, cancel, count_variance, coverage, demand, documents, execute, forecast, history, issuance_audits, masters,
+    monitor, nightly, order_uploads, orders, procure, requisitions, status, uploads, worklist,
 )
 from pegboard.session import freeze, work_folder
 from pegboard.streaming import queues
@@ -106,6 +106,26 @@ def order_readiness(spark: SparkSession, base: str) -> DataFrame:
     return worklist.order_readiness(balance.BalanceRun(_t(spark, base)))
 
 
+def demand_change(spark: SparkSession, base: str) -> DataFrame:
+    """Why each material's demand changed over the first half of 2026."""
+    return forecast.demand_change(_t(spark, base))
+
+
+def stockout_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """When each needed material runs out."""
+    return forecast.stockout_forecast(balance.BalanceRun(_t(spark, base)))
+
+
+def supply_exceptions(spark: SparkSession, base: str) -> DataFrame:
+    """Open purchase lines that are not needed, too late or too large."""
+    return forecast.supply_exceptions(balance.BalanceRun(_t(spark, base)))
+
+
+def stock_count_variance(spark: SparkSession, base: str) -> DataFrame:
+    """What must have been received between two stock counts, against what was promised."""
+    return count_variance.stock_count_variance(_t(spark, base))
+
+
 # --- issued material --------------------------------------------------------
 
 def issuance_attribution(spark: SparkSession, base: str) -> DataFrame:

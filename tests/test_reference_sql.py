@@ -54,6 +54,7 @@ ODD_CHECKED = [
     "coverage_by_group", "shortage_method_status", "purchase_decision_merge", "cart_issue_handover",
     "order_upload_apply", "supplier_delivery_performance", "sourcing_worklist", "order_readiness", "issuance_attribution",
     "issuance_consistency", "decision_merge_audit", "cancellation_impact", "po_document_totals", "supply_stack",
+    "demand_change", "stockout_forecast", "supply_exceptions", "stock_count_variance", "order_draft",
 ]
 
 
