@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pegboard.operators.merge import merge_upsert
 from pegboard.plans import (
     audits, balance, cancel, count_variance, coverage, demand, documents, execute, forecast, history, issuance_audits, masters,
     monitor, nightly, order_uploads, orders, procure, requisitions, status, uploads, worklist,
@@ -22,10 +23,22 @@ from pegboard.sources.releases import Releases
 from pegboard.sources.tables import Tables
 
 
+# Time stamped on versions that a job closes.
+NOW = dt.datetime.combine(demand.DEFAULT_AS_OF, dt.time(), dt.timezone.utc)
+
+
 def _t(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
+def _release(spark: SparkSession, releases: Releases | None, result: str, tables: dict[str, DataFrame],
+             parts: dict[tuple[str, str], DataFrame] | None = None) -> DataFrame:
+    """Release all tables that a job changes together, in a new folder unless one is given, and return its ``result``."""
+    releases = releases or Releases(spark, work_folder(spark, result))
+    releases.publish(tables, parts)
+    return releases.read(result)
+
+
 # --- demand -----------------------------------------------------------------
 
 def demand_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -43,9 +56,12 @@ def issuance_replace(spark: SparkSession, base: str) -> DataFrame:
 
 # --- balancing --------------------------------------------------------------
 
-def stock_reset(spark: SparkSession, base: str) -> DataFrame:
-    """Stock rebuilt from the latest stock-count batch; fails if that has no usable row."""
-    return balance.stock_reset_checked(_t(spark, base))
+def stock_reset(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Stock rebuilt from the latest stock-count batch, released with its variance log; fails if that has no usable row."""
+    t = _t(spark, base)
+    stock = freeze(balance.stock_reset_checked(t))
+    log = {("variance_log", t.stock_counts.agg(F.max("uploaded_at").cast("string")).first()[0]): execute.stock_variance_log(stock)}
+    return _release(spark, releases, "stock", {"stock": stock}, log)
 
 
 def supply_stack(spark: SparkSession, base: str) -> DataFrame:
@@ -79,10 +95,10 @@ def nightly_balancing(spark: SparkSession, base: str) -> DataFrame:
     return releases.read("purchase_drafts").select(*balance.DRAFT_COLUMNS)
 
 
-def ledger_append(spark: SparkSession, base: str) -> DataFrame:
-    """Ledger rows of one run: every demand row with gross, allocated and net."""
+def ledger_append(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """The ledger after one run's rows were appended: every demand row with gross, allocated and net."""
     run = balance.BalanceRun(_t(spark, base))
-    return run.ledger().select(*balance.LEDGER_COLUMNS)
+    return _release(spark, releases, "ledger", {}, {nightly.ledger_part(run): run.ledger()}).select(*balance.LEDGER_COLUMNS)
 
 
 def coverage_by_group(spark: SparkSession, base: str) -> DataFrame:
@@ -174,9 +190,10 @@ def order_latest_version(spark: SparkSession, base: str) -> DataFrame:
     return orders.order_latest_version(_t(spark, base))
 
 
-def expire_superseded_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Active parent orders superseded by a re-issued child in the same customer order."""
-    return orders.superseded_parents(_t(spark, base))
+def expire_superseded_orders(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Active parent orders superseded by a re-issued child in the same customer order, released with the closed versions."""
+    t = _t(spark, base)
+    return _release(spark, releases, "superseded", {"superseded": orders.superseded_parents(t), "prod_orders": orders.expire_superseded(t, NOW)})
 
 
 def system_state_by_vpo(spark: SparkSession, base: str) -> DataFrame:
@@ -206,9 +223,11 @@ def min_price_per_material(spark: SparkSession, base: str) -> DataFrame:
     return masters.min_price_per_material(_t(spark, base))
 
 
-def supplier_capacity_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Latest quote per (supplier, material) of known suppliers."""
-    return masters.supplier_capacity(_t(spark, base))
+def supplier_capacity_merge(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Latest quote per (supplier, material) of known suppliers, released with the rejected quotes."""
+    t = _t(spark, base)
+    return _release(spark, releases, "supplier_capacity", {
+        "supplier_capacity": masters.supplier_capacity(t), "rejected_quotes": masters.capacity_rejects(t)})
 
 
 def supplier_options(spark: SparkSession, base: str) -> DataFrame:
@@ -388,15 +407,22 @@ def order_upload_apply(spark: SparkSession, base: str) -> DataFrame:
     return releases.read("versions")
 
 
-def line_upload_staging(spark: SparkSession, base: str) -> DataFrame:
-    """Every uploaded BOM line cleaned and marked PASS or FAIL."""
-    return uploads.staging(_t(spark, base))
+def line_upload_staging(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Every uploaded BOM line cleaned, marked PASS or FAIL, and released as the staging table."""
+    return _release(spark, releases, "line_staging", {"line_staging": uploads.staging(_t(spark, base))})
 
 
-def bom_batch_gate(spark: SparkSession, base: str) -> DataFrame:
-    """Active lines of every order touched by upload batches, after all batches."""
+def bom_batch_gate(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Active lines of every order touched by upload batches, released with the changed line table, staging, skeletons and order states."""
     t = _t(spark, base)
-    return uploads.batch_gate_lines(uploads.staging(t), t.materials)
+    staged = freeze(uploads.staging(t))
+    lines = freeze(uploads.batch_gate_lines(staged, t.materials))
+    return _release(spark, releases, "active_lines", {
+        "active_lines": lines, "line_staging": staged,
+        "order_boms": uploads.apply_batch_gate(t.order_boms, staged, t.materials),
+        "material_skeletons": uploads.material_skeletons(staged, t.materials),
+        "order_states": uploads.order_release_state(staged, lines, t.order_boms),
+    })
 
 
 def material_skeletons(spark: SparkSession, base: str) -> DataFrame:
@@ -412,9 +438,11 @@ def order_release_state(spark: SparkSession, base: str) -> DataFrame:
     return uploads.order_release_state(st, uploads.batch_gate_lines(st, t.materials), t.order_boms)
 
 
-def bom_dedup_repair(spark: SparkSession, base: str) -> DataFrame:
-    """KEEP/EXPIRE plan for duplicate active BOM lines."""
-    return uploads.dedup_repair_plan(_t(spark, base).order_boms)
+def bom_dedup_repair(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """KEEP/EXPIRE plan for duplicate active BOM lines, released with the repaired line table."""
+    lines = _t(spark, base).order_boms
+    return _release(spark, releases, "repair_plan", {
+        "repair_plan": uploads.dedup_repair_plan(lines), "order_boms": uploads.apply_dedup_repair(lines, NOW)})
 
 
 # --- production status ------------------------------------------------------
@@ -424,10 +452,15 @@ def status_log_cascade(spark: SparkSession, base: str) -> DataFrame:
     return status.judged(_t(spark, base)).select(*status.CASCADE_COLUMNS)
 
 
-def status_completion_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Active order rows updated by the passing progress reports."""
+def status_completion_apply(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Active order rows updated by the passing progress reports, released with orders, reports and the run's summary."""
     t = _t(spark, base)
-    return status.completion_updates(status.judged(t), t.prod_orders).select(*status.COMPLETION_COLUMNS)
+    judged = freeze(status.judged(t))
+    updates = freeze(status.completion_updates(judged, t.prod_orders))
+    return _release(spark, releases, "completions", {
+        "completions": updates, "prod_orders": status.apply_completion(t.prod_orders, updates),
+        "status_logs": status.mark_processed(t.status_logs, judged), "run_summary": status.run_summary(judged),
+    }).select(*status.COMPLETION_COLUMNS)
 
 
 def status_run_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -437,10 +470,15 @@ def status_run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 # --- execution --------------------------------------------------------------
 
-def supplier_feedback_apply(spark: SparkSession, base: str) -> DataFrame:
-    """Latest pending supplier feedback applied to each tracked line."""
+def supplier_feedback_apply(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Latest pending supplier feedback applied to each tracked line, released with the lines and the marked feedback."""
     t = _t(spark, base)
-    return execute.apply_feedback(t.po_lines, execute.latest_pending_feedback(t.supplier_feedback))
+    latest = execute.latest_pending_feedback(t.supplier_feedback)
+    changed = freeze(execute.apply_feedback(t.po_lines, latest))
+    return _release(spark, releases, "changed_lines", {
+        "changed_lines": changed, "po_lines": execute.merge_feedback_into_lines(t.po_lines, changed),
+        "supplier_feedback": execute.mark_feedback_applied(t.supplier_feedback, latest.join(changed, "po_line_id", "left_semi")),
+    })
 
 
 def supplier_delivery_performance(spark: SparkSession, base: str) -> DataFrame:
@@ -448,9 +486,12 @@ def supplier_delivery_performance(spark: SparkSession, base: str) -> DataFrame:
     return coverage.supplier_delivery_performance(_t(spark, base).po_lines)
 
 
-def overdue_janitor(spark: SparkSession, base: str) -> DataFrame:
-    """Active lines at least seven days past their effective date."""
-    return execute.overdue_janitor(_t(spark, base).po_lines)
+def overdue_janitor(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Active lines at least seven days past their effective date, released with the lines closed."""
+    lines = _t(spark, base).po_lines
+    overdue = freeze(execute.overdue_janitor(lines))
+    closed = merge_upsert(lines, overdue.drop("effective_date"), ["po_line_id"])
+    return _release(spark, releases, "overdue_lines", {"overdue_lines": overdue, "po_lines": closed})
 
 
 def orphaned_supply(spark: SparkSession, base: str) -> DataFrame:
@@ -479,8 +520,10 @@ def stock_snapshot_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stock_variance_log(spark: SparkSession, base: str) -> DataFrame:
-    """Variance log rows of the staged stock."""
-    return execute.stock_variance_log(balance.stock_reset(_t(spark, base)))
+    """Variance log after the stock was reset from the latest count."""
+    releases = Releases(spark, work_folder(spark, "variance"))
+    stock_reset(spark, base, releases)
+    return releases.read("variance_log")
 
 
 def unit_normalize(spark: SparkSession, base: str) -> DataFrame:
@@ -546,12 +589,14 @@ def status_queue_stream(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def feedback_queue_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Supplier feedback applied micro-batch by micro-batch; tracked state of each line."""
+def feedback_queue_stream(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Supplier feedback applied micro-batch by micro-batch; changed lines, released with the tracked lines."""
     t = _t(spark, base)
-    return queues.stream_feedback(
+    changed = freeze(queues.stream_feedback(
         spark, base, "supplier_feedback.parquet", t.po_lines, work_folder(spark, "feedback-queue")
-    )
+    ))
+    return _release(spark, releases, "changed_lines", {
+        "changed_lines": changed, "po_lines": execute.merge_feedback_into_lines(t.po_lines, changed)})
 
 
 def latest_log_per_key(spark: SparkSession, base: str) -> DataFrame:
