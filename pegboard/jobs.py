@@ -331,9 +331,10 @@ def sourcing_order_qty(spark: SparkSession, base: str) -> DataFrame:
     return procure.SourcingRun(_t(spark, base)).order_qty.select(*procure.SOURCING_ORDER_QTY_COLUMNS)
 
 
-def lrm_explode(spark: SparkSession, base: str) -> DataFrame:
-    """Largest-remainder split of each material's order quantity."""
-    return procure.SourcingRun(_t(spark, base)).explode().select(*procure.LRM_EXPLODE_COLUMNS)
+def lrm_explode(spark: SparkSession, base: str, releases: Releases | None = None) -> DataFrame:
+    """Largest-remainder split of each material's order quantity, released with the rows that become requisitions."""
+    split = freeze(procure.SourcingRun(_t(spark, base)).explode().select(*procure.LRM_EXPLODE_COLUMNS))
+    return _release(spark, releases, "split", {"split": split, "requisition_staging": split.where("alloc_qty > 0")})
 
 
 def lrm_conservation(spark: SparkSession, base: str) -> DataFrame:

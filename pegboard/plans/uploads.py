@@ -310,6 +310,28 @@ def apply_dedup_repair(order_boms: DataFrame, at) -> DataFrame:
     return history.unionByName(repaired.select(*cols))
 
 
+def release_promoted(staging: DataFrame, materials: DataFrame, order_boms: DataFrame, at: dt.datetime, releases: Releases) -> DataFrame:
+    """Promote failed lines that the master knows by now, and release what follows from it; returns the promoted lines.
+
+    Their staging rows become PASS_RETROACTIVE, the lines are appended to the released table ``order_boms`` as active versions,
+    and the release state of all uploaded orders is judged again.
+    """
+    lines = freeze(resurrect_lines(staging, materials, order_boms))
+    key = ["production_order_id", "bom_update"]
+    marks = lines.select(*key, F.col("validation_status").alias("__promoted"))
+    marked = staging.join(marks, key, "left").withColumn("validation_status", F.when(
+        F.col("validation_status") == "FAIL", F.coalesce("__promoted", "validation_status")).otherwise(F.col("validation_status"))).select(*staging.columns)
+    version = lines.withColumns({
+        "bom_order_list_final_id": F.concat(F.lit("BOL_"), F.md5(F.concat_ws("|", *key, F.lit(at.isoformat())))),
+        "bom_consumption": F.coalesce("bom_consumption", F.lit(0.0)), "updated_at": F.lit(at), "valid_from_ts": F.lit(at)}).drop("validation_status")
+    active = order_boms.where("valid_to_ts IS NULL").select(*key).unionByName(lines.select(*key))
+    empty = order_boms.limit(0)
+    releases.publish(
+        {"line_staging": marked, "order_states": order_release_state(marked, active, order_boms)},
+        {("order_boms", f"promoted {at.isoformat()}"): empty.unionByName(version, allowMissingColumns=True)})
+    return lines
+
+
 RECOVERY_COLUMNS = [
     "production_order_id", "bom_update", "bom_order_list_final_id", "bom_consumption", "valid_from_ts", "expired_rows",
 ]

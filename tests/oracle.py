@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -30,6 +31,9 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, str) and v.startswith("[{"):
+        # Engines print the numbers of a JSON text differently.
+        v = tuple(tuple(item.items()) for item in json.loads(v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
