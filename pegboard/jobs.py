@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pegboard.operators.merge import merge_upsert
 from pegboard.plans import (
     audits, balance, cancel, count_variance, coverage, demand, documents, execute, forecast, history, issuance_audits, masters,
-    monitor, nightly, order_uploads, orders, procure, requisitions, status, uploads, worklist,
+    monitor, nightly, order_uploads, orders, procure, requisitions, reviews, status, uploads, worklist,
 )
 from pegboard.session import freeze, work_folder
 from pegboard.streaming import queues
@@ -605,3 +605,36 @@ def latest_log_per_key(spark: SparkSession, base: str) -> DataFrame:
     return queues.latest_report_per_order(
         spark, base, "status_logs.parquet", work_folder(spark, "latest-log")
     )
+
+
+# --- reviews ----------------------------------------------------------------
+
+def tolerance_deviators(spark: SparkSession, base: str) -> DataFrame:
+    """The thirty materials and tolerances that differ most from a fixed 10 % tolerance."""
+    return reviews.tolerance_deviators(demand.demand_lines(_t(spark, base)))
+
+
+def pack_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Pieces saved by ordering each material once in full packs."""
+    return reviews.pack_savings(balance.BalanceRun(_t(spark, base)))
+
+
+def sourcing_feed_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the aggregated sourcing feed agrees with the shortages behind it."""
+    return reviews.sourcing_feed_audit(procure.SourcingRun(_t(spark, base)))
+
+
+def issuance_reach(spark: SparkSession, base: str) -> DataFrame:
+    """What each warehouse source has issued, and the demand that it misses."""
+    t = _t(spark, base)
+    return reviews.issuance_reach(t, demand.demand_lines(t))
+
+
+def progress_review(spark: SparkSession, base: str) -> DataFrame:
+    """Reported progress of open orders, with what needs a look."""
+    return reviews.progress_review(_t(spark, base))
+
+
+def queue_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """How much waits in each queue, by how long it has waited."""
+    return reviews.queue_backlog(_t(spark, base))

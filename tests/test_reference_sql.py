@@ -55,6 +55,7 @@ ODD_CHECKED = [
     "order_upload_apply", "supplier_delivery_performance", "sourcing_worklist", "order_readiness", "issuance_attribution",
     "issuance_consistency", "decision_merge_audit", "cancellation_impact", "po_document_totals", "supply_stack",
     "demand_change", "stockout_forecast", "supply_exceptions", "stock_count_variance", "order_draft",
+    "tolerance_deviators", "pack_savings", "sourcing_feed_audit", "issuance_reach", "progress_review", "queue_backlog",
 ]
 
 
