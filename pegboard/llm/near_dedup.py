@@ -68,6 +68,18 @@ def _summarise(width: int):
     return run
 
 
+def _colliding(threshold: int):
+    """Members of two blocks whose signature equals that of another member in ``threshold`` coordinates or more."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        signatures = np.stack(rows["signature"].to_numpy())
+        collisions = np.zeros((len(rows), len(rows)), dtype=np.int8)
+        for values in signatures.T:
+            collisions += values[:, None] == values
+        np.fill_diagonal(collisions, 0)
+        return rows.loc[(collisions >= threshold).any(axis=1), ["component", "p", "q", "rep"]]
+    return run
+
+
 def _verified_links(width: int, percent: int):
     """Exact links between the documents of two blocks, reduced to a spanning forest."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -122,25 +134,28 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
        fewer shared values than the match threshold T, can't take part in a pair of T collisions and
        are skipped. Of s shared values only the s - T + 1 rarest are merged: two classes with T
        collisions meet in at least one of them, and text that very many documents share comes last.
-    3. Classes that meet form candidate groups. Within these, in blocks of bounded size, the links
-       are confirmed on the full shingle sets.
+    3. Classes that meet form candidate groups. In blocks of bounded size, the equal coordinates of
+       each pair are counted, and only classes with T collisions go on.
+    4. The texts of these confirm the links on the full shingle sets.
 
     Texts of fewer words than ``width`` count as one shingle. Null and empty texts link with nothing.
     Rows without ``doc_id`` take part through their text, and get a null ``component_id`` if no
     member of their class has an id; they are kept then.
     """
-    summary = freeze(
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-        .mapInArrow(_summarise(width), "doc_id long, n_shingles long, digest binary, signature array<long>")
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    summary = freeze(texts.mapInArrow(_summarise(width), "doc_id long, n_shingles long, digest binary, signature array<long>"))
     classes = freeze(
         summary.where("digest IS NOT NULL").groupBy("digest")
         .agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     )
-    groups = _candidate_groups(classes.where("rep IS NOT NULL"), match_threshold(percent))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    threshold = match_threshold(percent)
+    groups = _candidate_groups(classes.where("rep IS NOT NULL"), threshold)
+    colliding = freeze(
+        groups.join(classes.select("rep", "signature"), "rep").groupBy("component", "p", "q")
+        .applyInPandas(_colliding(threshold), "component long, p int, q int, rep long")
+    )
     links = (
-        groups.withColumnRenamed("rep", "doc_id").join(texts, "doc_id")
+        colliding.withColumnRenamed("rep", "doc_id").join(texts, "doc_id")
         .groupBy("component", "p", "q").applyInPandas(_verified_links(width, percent), "a long, b long")
     )
     components = connected_components(freeze(links)).withColumnRenamed("node", "rep")

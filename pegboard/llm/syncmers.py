@@ -13,13 +13,18 @@ RANGE_DOCUMENTS = 64
 MOST_RANGES = 64 * 64
 
 
+#: The upper half of an anchor is its hash, the lower half the number of its first word.
+_HASH = -(1 << 32)
+_PLACE = (1 << 32) - 1
+
+
 def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the distinct syncmer anchors of a text in order, as 32-bit hashes in longs.
+    """Add ``name``: the number of ``words`` of a text and its syncmer ``anchors`` in order, each with its place.
 
     A run of KMER words is an anchor if the smallest hash among its inner runs of INNER words is
     the first or the last of them. That depends on the run alone, so an edit elsewhere in the text
-    moves no anchor. A text with words but without such a run, as short ones can be, has its whole
-    word sequence as anchor.
+    changes no anchor. Repeated runs are anchors at each place. A text with words but without such a run, as short
+    ones can be, has its whole word sequence as anchor.
     """
     inner = KMER - INNER + 1
     words = F.transform(F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
@@ -28,27 +33,39 @@ def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
     lowest = lambda i: F.least(*[F.get("_runs", i + k) for k in range(inner)])
     at_edge = lambda i: (lowest(i) == F.get("_runs", i)) | (lowest(i) == F.get("_runs", i + inner - 1))
     starts = F.filter(F.sequence(F.lit(0), F.size("_words") - KMER), at_edge)
-    anchor = lambda h: F.shiftrightunsigned(h, 32)
-    found = F.when(F.size("_words") >= KMER, F.array_distinct(F.transform(
-        starts, lambda i: anchor(F.xxhash64(*[F.get("_words", i + k) for k in range(KMER)])))))
-    whole = F.when(F.size("_words") > 0, F.array(anchor(F.xxhash64("_words")))).otherwise(F.array().cast("array<bigint>"))
+    anchor = lambda h, i: h.bitwiseAND(F.lit(_HASH)).bitwiseOR(i.cast("long"))
+    found = F.when(F.size("_words") >= KMER, F.transform(
+        starts, lambda i: anchor(F.xxhash64(*[F.get("_words", i + k) for k in range(KMER)]), i)))
+    whole = F.when(F.size("_words") > 0, F.array(anchor(F.xxhash64("_words"), F.lit(0)))).otherwise(F.array().cast("array<bigint>"))
     return (
         rows.withColumn("_words", words)
         .withColumn("_runs", F.when(F.size("_words") >= KMER, runs))
         .withColumn("_found", found)
-        .withColumn(name, F.when(F.size("_found") > 0, F.col("_found")).otherwise(whole)).drop("_words", "_runs", "_found")
+        .withColumn(name, F.struct(F.size("_words").alias("words"), F.when(F.size("_found") > 0, F.col("_found")).otherwise(whole).alias("anchors")))
+        .drop("_words", "_runs", "_found")
     )
 
 
-def fingerprint(anchors: str) -> Column:
-    """Anchors in text order, eight hexadecimal digits each; empty for a text without words."""
-    return F.array_join(F.transform(anchors, lambda a: F.lower(F.lpad(F.hex(a), 8, "0"))), "")
+def fingerprint(text: str) -> Column:
+    """Anchors in text order, each as eight hexadecimal digits of its hash and eight of its place; empty for a text without words."""
+    return F.array_join(F.transform(f"{text}.anchors", lambda a: F.lower(F.lpad(F.hex(a), 16, "0"))), "")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of the anchors of two fingerprints that both have (0 to 1); 1 if both are empty."""
-    total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(2 * F.size(F.array_intersect(a, b)) / F.greatest(total, F.lit(1)))
+    """Share of the anchors of two texts that both have at the same place (0 to 1); 1 if both are empty.
+
+    Places count from the start or from the end of the text, so that what follows an insertion or a cut still matches.
+    Passages in another order don't.
+    """
+    def from_end(anchors: Column, words: Column) -> Column:
+        return F.transform(anchors, lambda x: x.bitwiseAND(F.lit(_HASH)).bitwiseOR(words.cast("long") - x.bitwiseAND(F.lit(_PLACE))))
+
+    first, other = F.col(a), F.col(b)
+    total = F.size(first["anchors"]) + F.size(other["anchors"])
+    late = F.array_intersect(from_end(first["anchors"], first["words"]), from_end(other["anchors"], other["words"]))
+    # In repetitive texts one place may match twice, from the start and from the end.
+    shared = F.least(F.size(F.array_union(F.array_intersect(first["anchors"], other["anchors"]), from_end(late, first["words"]))), F.size(other["anchors"]))
+    return F.when(total == 0, 1.0).otherwise(2 * shared / F.greatest(total, F.lit(1)))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:

@@ -151,6 +151,26 @@ def test_short_texts_have_fingerprints_of_their_own(spark):
     assert all(r.f for r in out) and len({r.f for r in out}) == len(texts)
 
 
+def test_anchors_match_by_place(spark):
+    """Every window of eight words is compared with the rule; passages count where they stand."""
+    a, b, c = (prose(k, 300) for k in (31, 32, 33))
+    texts = [f"{a} {b} {c}", f"{a} {b} {c}", f"{c} {b} {a}", f"{a} new words {b} {c}", f"{a} {c}", f"{a} {a} {a}", prose(34, 900)]
+    rows = syncmers.with_anchors(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text", "own").persist()
+    hashed = spark.createDataFrame([(w,) for w in sorted(set(" ".join(texts).split()))], "w string").select("w", F.xxhash64("w").alias("h"))
+    code = {r.w: r.h for r in hashed.collect()}
+    pairs = sorted({(x, y) for t in texts for x, y in zip(t.split(), t.split()[1:])})
+    hashed = spark.createDataFrame([(x, y, code[x], code[y]) for x, y in pairs], "x string, y string, hx long, hy long").select("x", "y", F.xxhash64("hx", "hy").alias("h"))
+    inner = {(r.x, r.y): r.h for r in hashed.collect()}
+    for row in rows.collect():
+        words = texts[row.doc_id].split()
+        runs = [inner[pair] for pair in zip(words, words[1:])]
+        places = [i for i in range(len(words) - 7) if min(runs[i:i + 7]) in (runs[i], runs[i + 6])]
+        assert [x & 0xFFFFFFFF for x in row.own.anchors] == places and row.own.words == len(words)
+    first = rows.where("doc_id = 0").select(F.col("own").alias("first"))
+    like = {r.doc_id: r.v for r in rows.crossJoin(first).select("doc_id", syncmers.likeness("own", "first").alias("v")).collect()}
+    assert like[0] == like[1] == 1 and like[2] < 0.4 and like[3] > 0.95 and 0.7 < like[4] < 0.85 and like[5] < 0.4 and like[6] == 0
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = ["▁a", "▁", "a", "b", "ab", "▁ab"]
     p = dict(zip(pieces, [.2, .1, .3, .1, .2, .1]))
