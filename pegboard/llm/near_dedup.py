@@ -20,7 +20,7 @@ COORDINATES = 32
 #: Chance that a pair exactly at the similarity threshold is missed.
 MISS = 1e-6
 #: Documents and shingles of one block of a candidate group.
-BLOCK_DOCUMENTS = 1500
+BLOCK_DOCUMENTS = 1000
 BLOCK_SHINGLES = 2_000_000
 
 _random = np.random.default_rng(11)
@@ -87,7 +87,10 @@ def _verified_links(width: int, percent: int):
         sets = list(shingle_sets(pa.array(rows["text"], pa.large_string()), width))
         sizes = np.array([len(s) for s in sets])
         common = shared_counts(sets)
-        linked = (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)) & (common > 0)
+        linked = np.empty(common.shape, dtype=bool)
+        for k in range(0, len(ids), 256):
+            part = common[k:k + 256].astype(np.int64)
+            linked[k:k + 256] = (100 * part >= percent * (sizes[k:k + 256, None] + sizes - part)) & (part > 0)
         a, b = spanning_links(linked)
         return pd.DataFrame({"a": ids[a], "b": ids[b]})
     return run
@@ -100,7 +103,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     order = np.argsort(column, kind="stable")
     owner, many = owner[order], count[column[order]]
-    out = np.zeros(n * n, dtype=np.int64)
+    out = np.zeros(n * n, dtype=np.int32)
     for c in np.unique(many[(many > 1) & (many <= 24)]):
         group = owner[many == c].reshape(-1, c)
         for i in range(c):
@@ -117,7 +120,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
         part = (place >= k) & (place < k + 4096)
         grid = np.zeros((n, min(4096, len(starts) - k)), dtype=np.float32)
         grid[wide[part], place[part] - k] = 1
-        out += np.rint(grid @ grid.T).astype(np.int64)
+        out += np.rint(grid @ grid.T).astype(np.int32)
     np.fill_diagonal(out, 0)
     return out
 

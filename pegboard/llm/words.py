@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once. One longer text still forms one piece.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
