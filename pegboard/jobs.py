@@ -601,7 +601,7 @@ def feedback_queue_stream(spark: SparkSession, base: str, releases: Releases | N
 
 
 def latest_log_per_key(spark: SparkSession, base: str) -> DataFrame:
-    """Latest progress report per order over a stream with three days' lateness."""
+    """Latest progress report per order over a stream, however late reports arrive."""
     return queues.latest_report_per_order(
         spark, base, "status_logs.parquet", work_folder(spark, "latest-log")
     )
