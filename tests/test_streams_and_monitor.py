@@ -43,6 +43,31 @@ def test_drained_reports_are_marked(spark, data_root, in_parts, tmp_path):
         assert set(marked.columns) == set(t.status_logs.columns) and {r.log_id: r.validation_status for r in marked.collect()} == expected
 
 
+def test_batches_gather_only_the_orders_they_name(spark, tmp_path, monkeypatch):
+    """Orders and reports made up for the test, one report per file and batch."""
+    orders = spark.createDataFrame(
+        [(f"P{i:02d}", f"V{i // 2:02d}", dt.date(2026, 1, 1), 10.0, "RELEASED", None, None) for i in range(40)] + [(None, None, None, 10.0, "RELEASED", None, None)],
+        "production_order_id string, vpo string, received_vpo_date date, finished_goods_order_qty double, data_state string, completion_qty double, "
+        "valid_to_ts timestamp")
+    reports = [("L1", "P00", "V00", 5.0, "PENDING"), ("L2", None, "V09", 12.0, "PENDING"), ("L3", "P30", "V15", 5.0, "COMMITTED"),
+               ("L4", None, None, 5.0, "PENDING"), ("L5", "P99", "V16", 5.0, "PENDING")]
+    logs = spark.createDataFrame([(*r, None, "MANUAL") for r in reports], "log_id string, production_order_id string, vpo string, new_cumulative_qty double, "
+                                 "validation_status string, expected_old_qty double, source string")
+    for r in reports:
+        logs.where(F.col("log_id") == r[0]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/logs.parquet")
+    cascade, gathered = status.cascade, []
+
+    def judge(batch, known, *options):
+        gathered.append(sorted(r.production_order_id for r in known.collect()))
+        return cascade(batch, known, *options)
+
+    monkeypatch.setattr(status, "cascade", judge)
+    updates = queues.drain_status_queue(spark, str(tmp_path), "logs.parquet", orders, f"{tmp_path}/work")
+    expected = status.completion_updates(cascade(logs, orders), orders).select(*status.COMPLETION_COLUMNS)
+    assert sorted(gathered) == [[], [], [], ["P00"], ["P18", "P19"]]
+    assert sorted(updates.collect()) == sorted(expected.collect()) and updates.count() == 3
+
+
 def test_units(spark):
     raw = ["Kg", "KG (kilogram)", "PCS", "pcs", "Cái", "卷", "Cuộn", "m2", "thùng ", None]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(raw)], "i int, u string").select("i", unit_code("u").alias("u")).orderBy("i").collect()
